@@ -188,3 +188,174 @@ def activation_funnel(spark: SparkSession, data_dir: str, spec: CohortSpec = DEF
         *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
           for c in ("ios_pairs", "members", "with_snapshot", "activated")],
     )
+
+
+def _from_first_training_day(df: DataFrame, spec: CohortSpec) -> DataFrame:
+    return df.where(F.col("start_dt") >= F.lit(spec.train_start))
+
+
+def activation_by_segment(spark: SparkSession, data_dir: str, spec: CohortSpec = DEFAULT_SPEC) -> DataFrame:
+    """Daily activation split by product and billing frequency."""
+    act = _pipeline(spark, data_dir, spec).activation
+    return act.groupBy("start_dt", "entitlement", "billing_frequency").agg(
+        F.count(F.lit(1)).alias("members"),
+        F.sum("activated").cast("long").alias("activated"),
+    ).withColumn("pct_wau", F.col("activated") / F.col("members"))
+
+
+def activation_with_non_visitors(spark: SparkSession, data_dir: str, spec: CohortSpec = DEFAULT_SPEC) -> DataFrame:
+    """Daily activation over all eligible members with a day-28 snapshot, visitors or not."""
+    p = _pipeline(spark, data_dir, spec)
+    members = p.cohort.where(F.col("user_id").isNotNull()).select(*C.MEMBER_KEYS).distinct()
+    weeks = p.member_weeks.select(*C.MEMBER_KEYS, "active_weeks")
+    with_weeks = members.join(weeks, list(C.MEMBER_KEYS), "left").withColumn(
+        "active_weeks", F.coalesce(F.col("active_weeks"), F.lit(0).cast("long"))
+    )
+    rows = C.day28_snapshots(with_weeks, p.snapshots, spec)
+    return rows.groupBy("start_dt").agg(
+        F.count(F.lit(1)).alias("members"),
+        F.sum(C.activation_flag(F.col("active_weeks"), spec)).cast("long").alias("activated"),
+        F.avg(F.when(F.col("active_weeks") >= 1, 1.0).otherwise(0.0)).alias("visitor_share"),
+    ).select(
+        "start_dt", "members", "activated",
+        (F.col("activated") / F.col("members")).alias("pct_wau"),
+        "visitor_share",
+    )
+
+
+def weekly_cohort_features(spark: SparkSession, data_dir: str, spec: CohortSpec = DEFAULT_SPEC) -> DataFrame:
+    """The daily covariates and label over Monday-week start cohorts, weighted by size."""
+    from cohortcast.operators.features import weekly_features
+
+    return weekly_features(_pipeline(spark, data_dir, spec).activation, spec)
+
+
+def monthly_cohort_activation(spark: SparkSession, data_dir: str, spec: CohortSpec = DEFAULT_SPEC) -> DataFrame:
+    """Member-weighted activation per calendar month with the change from the month before."""
+    act = _pipeline(spark, data_dir, spec).activation
+    monthly = act.groupBy(dates.month_start(F.col("start_dt")).alias("month")).agg(
+        F.count(F.lit(1)).alias("members"),
+        F.sum("activated").cast("long").alias("activated"),
+    ).withColumn("pct_wau", F.col("activated") / F.col("members"))
+    prev = monthly.select(
+        F.add_months(F.col("month"), 1).alias("month"), F.col("pct_wau").alias("_prev")
+    )
+    return monthly.join(prev, "month", "left").select(
+        "month", "members", "activated", "pct_wau",
+        ((F.col("pct_wau") - F.col("_prev")) * 100).alias("change_points"),
+    )
+
+
+def tenure_week_retention(spark: SparkSession, data_dir: str, spec: CohortSpec = DEFAULT_SPEC) -> DataFrame:
+    """Share of each day's members who visited in tenure weeks one to four."""
+    weeks = _pipeline(spark, data_dir, spec).member_weeks
+    daily = weeks.groupBy("start_dt").agg(
+        F.count(F.lit(1)).alias("members"),
+        *[F.sum(f"week{k}").cast("long").alias(f"w{k}") for k in range(1, 5)],
+    )
+    long = daily.unpivot(["start_dt", "members"], [f"w{k}" for k in range(1, 5)], "wk", "visitors")
+    return long.select(
+        "start_dt",
+        F.substring("wk", 2, 1).cast("int").alias("week"),
+        "members",
+        "visitors",
+        (F.col("visitors") / F.col("members")).alias("share"),
+    )
+
+
+def visit_days_distribution(spark: SparkSession, data_dir: str, spec: CohortSpec = DEFAULT_SPEC) -> DataFrame:
+    """Histogram of distinct visit days in the first 28 days, per modelling period."""
+    weeks = _pipeline(spark, data_dir, spec).member_weeks
+    return weeks.groupBy(
+        dates.period_of(F.col("start_dt"), spec).alias("period"), "visit_days"
+    ).agg(F.count(F.lit(1)).alias("members"))
+
+
+def rolling_activation_7d(spark: SparkSession, data_dir: str, spec: CohortSpec = DEFAULT_SPEC) -> DataFrame:
+    """Trailing seven-calendar-day member-weighted activation per start date.
+
+    Each day's counts are spread to the seven days whose trailing window holds
+    it and summed there, so the job is an equi-aggregation with no global sort.
+    """
+    act = _pipeline(spark, data_dir, spec).activation
+    counts = act.groupBy("start_dt").agg(
+        F.count(F.lit(1)).alias("m"), F.sum("activated").cast("long").alias("a")
+    )
+    spread = counts.select(
+        F.explode(F.sequence(F.col("start_dt"), F.date_add("start_dt", 6))).alias("start_dt"), "m", "a"
+    )
+    rolled = spread.groupBy("start_dt").agg(
+        F.sum("m").cast("long").alias("members_7d"), F.sum("a").cast("long").alias("activated_7d")
+    )
+    return counts.select("start_dt").join(rolled, "start_dt", "inner").select(
+        "start_dt", "members_7d", "activated_7d",
+        (F.col("activated_7d") / F.col("members_7d")).alias("pct_wau_7d"),
+    )
+
+
+def missing_day28_snapshots(spark: SparkSession, data_dir: str, spec: CohortSpec = DEFAULT_SPEC) -> DataFrame:
+    """Members dropped for lack of a snapshot exactly 28 days after start, with the nearest gap."""
+    p = _pipeline(spark, data_dir, spec)
+    members = p.member_weeks.select(*C.MEMBER_KEYS)
+    snap_days = p.inputs.snapshots.select("user_id", "partition_dt").distinct()
+    due = members.withColumn("_due", F.date_add("start_dt", spec.snapshot_offset))
+    missing = due.join(
+        snap_days,
+        (due["user_id"] == snap_days["user_id"]) & (due["_due"] == snap_days["partition_dt"]),
+        "left_anti",
+    )
+    s = snap_days.select(F.col("user_id").alias("_u"), F.col("partition_dt").alias("_d"))
+    near = missing.join(s, missing["user_id"] == s["_u"], "left")
+    return near.groupBy(*C.MEMBER_KEYS).agg(
+        F.min(F.abs(F.datediff(F.col("_d"), F.col("_due")))).cast("int").alias("nearest_gap")
+    )
+
+
+def approx_member_view_quantiles(spark: SparkSession, data_dir: str, spec: CohortSpec = DEFAULT_SPEC) -> DataFrame:
+    """Approximate quartiles and 90th percentile of window views per member, by start month."""
+    weeks = _pipeline(spark, data_dir, spec).member_weeks
+    q = F.percentile_approx("n_views", [0.25, 0.5, 0.75, 0.9], 10000)
+    agg = weeks.groupBy(dates.month_start(F.col("start_dt")).alias("month")).agg(
+        F.count(F.lit(1)).alias("members"), q.alias("_q")
+    )
+    return agg.select(
+        "month", "members",
+        *[F.col("_q")[i].cast("long").alias(n) for i, n in enumerate(("p25", "p50", "p75", "p90"))],
+    )
+
+
+def daily_new_subscriptions(spark: SparkSession, data_dir: str, spec: CohortSpec = DEFAULT_SPEC) -> DataFrame:
+    """New subscriptions per local start date, product and platform."""
+    subs = read_input(spark, data_dir, "subscriptions", ("subscriber_id", "user_id", "entitlement", "start_ts"))
+    plans = read_input(spark, data_dir, "plans", ("subscriber_id", "platform"))
+    ts_type = subs.schema["start_ts"].dataType
+    per_sub = plans.groupBy("subscriber_id").agg(
+        (F.count_distinct("platform") + F.max(F.col("platform").isNull().cast("int"))).alias("_n"),
+        F.max("platform").alias("_p"),
+    ).select(
+        "subscriber_id",
+        F.when(F.col("_n") > 1, F.lit("mixed")).otherwise(F.col("_p")).alias("platform"),
+    )
+    s = subs.where(F.col("start_ts").isNotNull()).select(
+        "subscriber_id", "user_id", "entitlement",
+        dates.local_date("start_ts", ts_type, spec.time_zone).alias("start_dt"),
+    )
+    return s.join(per_sub, "subscriber_id", "left").groupBy("start_dt", "entitlement", "platform").agg(
+        F.count(F.lit(1)).alias("n_subs"), F.count_distinct("user_id").alias("n_users")
+    )
+
+
+def resubscriber_report(spark: SparkSession, data_dir: str, spec: CohortSpec = DEFAULT_SPEC) -> DataFrame:
+    """Users holding two or more subscriptions, each a separate cohort member."""
+    subs = read_input(spark, data_dir, "subscriptions", ("user_id", "entitlement", "start_ts"))
+    return (
+        subs.where(F.col("user_id").isNotNull())
+        .groupBy("user_id")
+        .agg(
+            F.count(F.lit(1)).alias("n_subs"),
+            F.min("start_ts").alias("first_start"),
+            F.max("start_ts").alias("last_start"),
+            F.count_distinct("entitlement").alias("n_products"),
+        )
+        .where(F.col("n_subs") >= 2)
+    )
