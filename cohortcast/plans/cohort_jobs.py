@@ -14,7 +14,7 @@ from cohortcast.operators.features import (
     period_pipeline,
 )
 from cohortcast.operators.util import date_spine, open_spine
-from cohortcast.session import table_root
+from cohortcast.session import dataset_table
 from cohortcast.sources.sinks import publish, read_published
 from cohortcast.sources.tables import read_input, read_inputs
 from cohortcast.spec import DEFAULT_SPEC, CohortSpec
@@ -114,7 +114,7 @@ def daily_cohort_features(spark: SparkSession, data_dir: str, spec: CohortSpec =
     replaces any earlier copy only once it is completely written.
     """
     daily = build_daily_features(spark, data_dir, spec)
-    table = f"{table_root(spark)}/{FEATURE_TABLE}"
+    table = dataset_table(spark, data_dir, FEATURE_TABLE)
     publish(daily, table)
     return read_published(spark, table)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortcast.functions import dates
 from cohortcast.operators.util import with_scalars
-from cohortcast.session import table_root
+from cohortcast.session import dataset_table
 from cohortcast.sources.sinks import overwrite_partitions
 from cohortcast.sources.tables import INPUT_SCHEMAS, read_input
 from cohortcast.spec import DEFAULT_SPEC, CohortSpec
@@ -205,7 +205,7 @@ def partitioned_page_views_load(spark: SparkSession, data_dir: str, spec: Cohort
     """
     cols = tuple(f.name for f in INPUT_SCHEMAS["page_views"].fields)
     pv = read_input(spark, data_dir, "page_views", cols)
-    target = f"{table_root(spark)}/{PAGE_VIEW_TABLE}"
+    target = dataset_table(spark, data_dir, PAGE_VIEW_TABLE)
     overwrite_partitions(pv, target, ("partition_dt",))
     # The committed write holds exactly the input rows, so the per-partition
     # report is taken from the input instead of listing every landed folder.

@@ -37,3 +37,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def table_root(spark: SparkSession) -> str:
     """Folder below the checkpoint root where jobs keep the tables they publish."""
     return f"{checkpoint_root(spark)}/cohortcast-tables"
+
+
+def dataset_tag(data_dir: str) -> str:
+    """Short stable tag of an input folder, so tables built from different inputs never mix."""
+    import hashlib
+
+    return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:10]
+
+
+def dataset_table(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Location of a table a job publishes for the inputs in ``data_dir``."""
+    return f"{table_root(spark)}/{name}/{dataset_tag(data_dir)}"
