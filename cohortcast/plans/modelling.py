@@ -56,7 +56,7 @@ class ForestSearch:
     search_trees: int = 20
     refit_trees: int = 500
     seed: int = RF.SEED
-    parallelism: int = 8
+    parallelism: int = 16
 
     def key(self) -> str:
         text = repr((self.grid, self.folds, self.search_trees, self.seed))

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortcast.plans.input_reports import PAGE_VIEW_TABLE, _subscriber_texts
+from cohortcast.plans.input_reports import _subscriber_texts
 from cohortcast.session import dataset_table
-from cohortcast.sources.sinks import overwrite_partitions
+from cohortcast.sources.sinks import hadoop_fs
 from cohortcast.sources.tables import read_input
 from cohortcast.spec import DEFAULT_SPEC, CohortSpec
 from cohortcast.streaming.incremental import (
@@ -18,15 +18,29 @@ from cohortcast.streaming.incremental import (
     file_stream,
 )
 
-SNAPSHOT_TABLE = "snapshots_by_day"
+STREAM_SOURCES = "stream_sources"
+
+
+def _landed(spark: SparkSession, path: str) -> bool:
+    fs, p = hadoop_fs(spark, f"{path}/_SUCCESS")
+    return fs.exists(p)
 
 
 def land_stream_sources(spark: SparkSession, data_dir: str) -> tuple[str, str]:
-    """Land page views and snapshots as folders partitioned by arrival day (idempotent)."""
-    views = dataset_table(spark, data_dir, PAGE_VIEW_TABLE)
-    snaps = dataset_table(spark, data_dir, SNAPSHOT_TABLE)
-    overwrite_partitions(read_input(spark, data_dir, "page_views", VIEW_COLUMNS), views, ("partition_dt",))
-    overwrite_partitions(read_input(spark, data_dir, "snapshots", SNAPSHOT_COLUMNS), snaps, ("partition_dt",))
+    """Land page views and snapshots once as folders partitioned by arrival day.
+
+    The streams read these folders. A folder is written only if no complete
+    copy exists, so rerunning a job never hands the stream the same rows under
+    new file names.
+    """
+    root = dataset_table(spark, data_dir, STREAM_SOURCES)
+    views, snaps = f"{root}/page_views", f"{root}/snapshots"
+    for name, cols, path in (("page_views", VIEW_COLUMNS, views), ("snapshots", SNAPSHOT_COLUMNS, snaps)):
+        if not _landed(spark, path):
+            # A whole-folder write, so the committer leaves _SUCCESS at its root.
+            read_input(spark, data_dir, name, cols).write.mode("overwrite").option(
+                "partitionOverwriteMode", "static"
+            ).partitionBy("partition_dt").parquet(path)
     return views, snaps
 
 

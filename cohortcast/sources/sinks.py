@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 VERSION_PREFIX = "version="
 
 
-def _fs(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
@@ -25,7 +25,7 @@ def _fs(spark: SparkSession, path: str):
 
 def committed_versions(spark: SparkSession, table: str) -> list[str]:
     """Version folders of a published table that finished writing, oldest first."""
-    fs, root = _fs(spark, table)
+    fs, root = hadoop_fs(spark, table)
     if not fs.exists(root):
         return []
     jvm = spark.sparkContext._jvm

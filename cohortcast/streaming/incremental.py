@@ -41,7 +41,7 @@ def _schema(name: str, columns: tuple[str, ...]) -> str:
 
 
 def file_stream(spark: SparkSession, path: str, name: str, columns: tuple[str, ...],
-                files_per_trigger: int = 200) -> DataFrame:
+                files_per_trigger: int = 400) -> DataFrame:
     """A stream over a folder of parquet files partitioned by arrival day."""
     return (
         spark.readStream.schema(_schema(name, columns))
