@@ -57,7 +57,7 @@ MIN_SAMPLES_LEAF = (0.01, 0.015, 0.02, 0.025, 0.03)
 CCP_ALPHA_COUNT = 20
 
 
-def reference_grid() -> list[ForestParams]:
+def study_grid() -> list[ForestParams]:
     alphas = [float(a) for a in np.linspace(0.0, 1.0, CCP_ALPHA_COUNT)]
     return [
         ForestParams(s, f, l, a)

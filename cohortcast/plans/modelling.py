@@ -51,7 +51,7 @@ class ForestSearch:
     ``refit_trees`` trees and the study's seed.
     """
 
-    grid: tuple = field(default_factory=lambda: tuple(RF.reference_grid()))
+    grid: tuple = field(default_factory=lambda: tuple(RF.study_grid()))
     folds: int = 5
     search_trees: int = 20
     refit_trees: int = 500

@@ -70,8 +70,8 @@ def test_grid_search_ranks_every_candidate(planted):
     assert res[0][1] > res[2][1]
 
 
-def test_reference_grid_size():
-    assert len(RF.reference_grid()) == 2500
+def test_study_grid_size():
+    assert len(RF.study_grid()) == 2500
 
 
 def test_publish_replaces_and_keeps_last_complete(spark, tmp_path):
