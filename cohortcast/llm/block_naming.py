@@ -76,6 +76,7 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     hashes = rows.select("doc", F.sha2(F.col("text").cast("binary"), 256).alias("text_sha256"))
     named = hashes.join(names, "doc").checkpoint()
     groups = named.groupBy("bytes", "name").agg(F.max("doc.doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+    groups = groups.checkpoint()  # a join of two plain shuffles can be split at a text with very many copies
     return named.join(groups, ["bytes", "name"]).select(
         "doc.doc_id", "keep_id", "group_size", F.col("doc.doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"
     )
