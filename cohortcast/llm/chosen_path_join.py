@@ -195,7 +195,7 @@ def _candidates(sketches: DataFrame, join: Join) -> DataFrame:
         return edges if len(edges["a"]) else None
 
     rows = sketches.select(F.explode("nodes").alias("node"), "id")
-    sizes = rows.groupBy("node").count().where("count > 1")
+    sizes = rows.groupBy("node").count().where("count > 1").checkpoint()
     rows = rows.join(sizes, "node").join(sketches.select("id", "sketch"), "id").checkpoint()
     edges = None
     for depth in range(1, DEPTH + 1):
@@ -287,6 +287,7 @@ def similar_documents(docs: DataFrame, join: Join = Join()) -> DataFrame:
     words = F.trim(F.lower("text"))
     keyed = docs.select("doc_id", F.xxhash64(words).alias("h1"), F.xxhash64(F.lit(1), words).alias("h2"))
     groups = keyed.groupBy("h1", "h2").agg(F.min("doc_id").alias("id"), F.count("*").alias("copies"))
+    groups = groups.checkpoint()  # joins with stored counts are plain shuffles, which can be split at a hot key
     copies = keyed.join(groups, ["h1", "h2"]).select("doc_id", "id", "copies").checkpoint()
     firsts = copies.where("doc_id = id").distinct()
 
