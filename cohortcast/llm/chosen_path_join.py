@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 
 from cohortcast.llm.components import connected_components
 from cohortcast.llm.keyed import dealt_blocks, flat_list, map_groups, spanning_forest
+from cohortcast.llm.worker_memory import Remembering, remembered
 from cohortcast.session import checkpoint_root
 
 SAMPLES = 128
@@ -43,8 +44,7 @@ NODE_ROWS = 1_000
 #: N-grams of a cluster that one task holds for each of two blocks.
 BLOCK_GRAMS = 4_000_000
 DEPTH = 3
-WORDS_KEPT = 1_000_000
-LONGEST_KEPT = 64
+WORDS_KEPT = 700_000
 
 
 @dataclass(frozen=True)
@@ -69,25 +69,11 @@ class Join:
         return self.threshold - 3 * math.sqrt(self.threshold * (1 - self.threshold) / SAMPLES)
 
 
-class WordHashes(dict):
-    """64-bit hashes of words, remembered within bounds."""
-
-    def __missing__(self, word: str) -> int:
-        value = xxhash.xxh3_64_intdigest(word)
-        if len(word) <= LONGEST_KEPT:
-            if len(self) >= WORDS_KEPT:
-                self.clear()
-            self[word] = value
-        return value
-
-
-_WORDS = WordHashes()
-
-
 def text_grams(text: str | None, n: int) -> np.ndarray:
     """Hashes of every run of ``n`` lower-case words; all words together if there are fewer."""
     words = (text or "").lower().split()
-    hashes = np.fromiter(map(_WORDS.__getitem__, words), np.uint64, len(words))
+    known = remembered("word hashes", lambda: Remembering(xxhash.xxh3_64_intdigest, WORDS_KEPT))
+    hashes = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
     if 0 < len(words) < n:
         hashes, n = np.concatenate([hashes, np.zeros(n - len(words), np.uint64)]), n
     count = max(0, len(hashes) - n + 1)

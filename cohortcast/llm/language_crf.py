@@ -18,7 +18,6 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
 from zlib import crc32
 
 import numpy as np
@@ -26,13 +25,15 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortcast.llm.worker_memory import remembered
+
 LETTERS = re.compile(r"[^\W\d_]+")
 BUCKETS = 1 << 18
 FEATURES = 24
 UNDETERMINED = "und"
-WORDS_KEPT = 1_000_000
+WORDS_KEPT = 500_000
 #: Length of the texts that one task labels together, apart from a single longer text.
-CHARACTERS_AT_ONCE = 8_000_000
+CHARACTERS_AT_ONCE = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -53,10 +54,9 @@ class Model:
     weights: np.ndarray
     transitions: np.ndarray
 
-    @cached_property
-    def labeller(self) -> Labeller:
-        """Kept with the model, which a Python worker reads once, so later tasks find their words known."""
-        return Labeller(self)
+    @property
+    def key(self) -> int:
+        return crc32(self.weights.tobytes())
 
 
 def word_features(word: str) -> list[int]:
@@ -213,7 +213,7 @@ def label_languages(docs: DataFrame, model: Model, text: str = "text") -> DataFr
 
     @F.pandas_udf("lang_pred string, score double")
     def label(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        labeller = shared.value.labeller
+        labeller = remembered(("labeller", shared.value.key), lambda: Labeller(shared.value))
         for texts in batches:
             texts = [t or "" for t in texts]
             groups = np.cumsum([len(t) for t in texts]) // CHARACTERS_AT_ONCE
@@ -222,6 +222,7 @@ def label_languages(docs: DataFrame, model: Model, text: str = "text") -> DataFr
             yield pd.concat(parts) if parts else pd.DataFrame({"lang_pred": [], "score": []})
 
     kept = [F.col(f"`{c}`") for c in docs.columns if c not in ("lang_pred", "score")]
+    label = label.asNondeterministic()  # else a filter on the verdict would label twice
     labelled = docs.select(*kept, label(F.col(text).cast("string")).alias("_label"))
     return labelled.select(*kept, "_label.lang_pred", "_label.score")
 

@@ -24,7 +24,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortcast.llm.piece_encoding import LONGEST_KEPT, PieceEncoder, pack_ids
+from cohortcast.llm.piece_encoding import PieceEncoder, pack_ids
+from cohortcast.llm.worker_memory import Remembering, remembered
 
 #: Remainders that one group of windows is packed from; bounds a task's memory.
 GROUP = 500_000
@@ -88,36 +89,13 @@ class TextEncoder:
     def __init__(self, definition: str, end_id: int):
         self.pieces = PieceEncoder(definition)
         self.end = pack_ids([end_id])
-        self.known: dict[str, bytes] = {}
+        self.known = Remembering(self.pieces.encode, PIECES_KEPT)
 
     def encode(self, text: str | None) -> bytes:
         text = text or ""
         if self.pieces.stands_alone(text):
             return self.pieces.encode_whole(text) + self.end
-        pieces = text.split()
-        try:
-            return b"".join(map(self.known.__getitem__, pieces)) + self.end
-        except KeyError:
-            return b"".join([self.known.get(p) or self._miss(p) for p in pieces]) + self.end
-
-    def _miss(self, piece: str) -> bytes:
-        ids = self.pieces.encode(piece)
-        if len(piece) <= LONGEST_KEPT:
-            if len(self.known) >= PIECES_KEPT:
-                self.known.clear()
-            self.known[piece] = ids
-        return ids
-
-
-_ENCODERS: dict[tuple[str, int], TextEncoder] = {}
-
-
-def _worker_encoder(definition: str, end_id: int) -> TextEncoder:
-    """The worker's encoder for this tokenizer, so later tasks find its words known."""
-    if (definition, end_id) not in _ENCODERS:
-        _ENCODERS.clear()
-        _ENCODERS[definition, end_id] = TextEncoder(definition, end_id)
-    return _ENCODERS[definition, end_id]
+        return b"".join(map(self.known.__getitem__, text.split())) + self.end
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, size: int = 2048, end_id: int = 1) -> DataFrame:
@@ -137,7 +115,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, size: int = 2048, end_i
         shared = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _worker_encoder(shared.value, end_id)
+        encoder = remembered((shared.value, end_id), lambda: TextEncoder(shared.value, end_id))
         first = TaskContext.get().partitionId() << 33  # leaves each partition eight billion sequences
         held, rows = [], 0
         for batch in batches:

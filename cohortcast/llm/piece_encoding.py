@@ -18,14 +18,15 @@ import struct
 import regex
 from tokenizers import Tokenizer
 
+from cohortcast.llm.worker_memory import Remembering
+
 #: Split pattern of byte-level tokenizers that name none of their own.
 BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Composed characters whose class and lower case every Unicode version agrees on.
 PLAIN = re.compile(r" ?[!-~¡-Ɂ]+")
 #: White space to Python but not to the library's patterns.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
-WORDS_KEPT = 1_000_000
-LONGEST_KEPT = 64
+WORDS_KEPT = 800_000
 
 
 def byte_alphabet() -> dict[int, int]:
@@ -45,7 +46,7 @@ class PieceEncoder:
         self.tokenize = self.tokenizer.model.tokenize
         self.alphabet = byte_alphabet()
         self.split, self.lower = _known_setup(json.loads(definition))
-        self.words: dict[str, bytes] = {}
+        self.words = Remembering(self._word, WORDS_KEPT)
 
     def encode(self, piece: str) -> bytes:
         """Ids, as little-endian unsigned 32-bit integers, of a piece without strings of special tokens."""
@@ -54,8 +55,8 @@ class PieceEncoder:
         if self.lower:
             piece = piece.lower()
         if piece.isalpha():
-            return self.words.get(piece) or self._word(piece)
-        return b"".join([self.words.get(w) or self._word(w) for w in self.split(piece)])
+            return self.words[piece]
+        return b"".join(map(self.words.__getitem__, self.split(piece)))
 
     def stands_alone(self, text: str) -> bool:
         """Whether a text must go to the library whole: special tokens and separators reach across pieces."""
@@ -67,12 +68,7 @@ class PieceEncoder:
 
     def _word(self, word: str) -> bytes:
         seen = word.encode().decode("latin-1").translate(self.alphabet)
-        ids = pack_ids([t.id for t in self.tokenize(seen)])
-        if len(word) <= LONGEST_KEPT:
-            if len(self.words) >= WORDS_KEPT:
-                self.words.clear()
-            self.words[word] = ids
-        return ids
+        return pack_ids([t.id for t in self.tokenize(seen)])
 
 
 def pack_ids(ids: list[int]) -> bytes:

@@ -37,6 +37,8 @@ PHONE = r"(?<![\w+(])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{3}[.-])\d{3}[ .
 CARD = r"(?<![\w.@+-])(?:\d{4}[ -]\d{4}[ -]\d{4}[ -]\d{4}|\d{13,19})(?![\w@-])"
 NAME_WORD = r"\p{Lu}[\p{L}'’-]+"
 PERSON = rf"(?<!\p{{L}})(?:{'|'.join(MALE + FEMALE + NEUTRAL)})\.?\s{NAME_WORD}(?:\s{NAME_WORD})?"
+#: What every mention contains; spares most texts the full patterns.
+HINT = rf"[0-9@]|(?:{'|'.join(MALE + FEMALE + NEUTRAL)})\.?\s"
 MENTION = "|".join((EMAIL, IP, PHONE, CARD, PERSON))
 
 #: Syllables that name words are made of, by script, and endings by gender.
@@ -158,7 +160,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     checkpoint_root(docs.sparkSession)
     docs = docs.drop("n_replaced")
     columns = docs.columns
-    mentions = F.regexp_extract_all("text", F.lit(MENTION), F.lit(0))
+    mentions = F.when(F.col("text").rlike(HINT), F.regexp_extract_all("text", F.lit(MENTION), F.lit(0)))
     found = (
         docs.select(F.xxhash64("doc_id", "text").alias("row"), F.explode(F.array_distinct(mentions)).alias("mention"))
         .distinct().withColumn("parts", mention_parts(F.col("mention"))).where("parts is not null").checkpoint()
@@ -171,7 +173,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
         .agg(F.concat(title, F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("at", "surrogate"))), lambda x: x["surrogate"]), " ")).alias("new"))
         .groupBy("row").agg(F.map_from_entries(F.collect_list(F.struct("mention", "new"))).alias("new"))
     )
-    mentioning = F.coalesce(F.col("text").rlike(MENTION), F.lit(False))
+    mentioning = F.coalesce(F.col("text").rlike(HINT) & F.col("text").rlike(MENTION), F.lit(False))
     new = F.transform(mentions, lambda m: F.coalesce(F.element_at("new", m), m))
     text = F.array_join(F.flatten(F.transform(F.arrays_zip(F.split("text", MENTION, -1).alias("plain"), F.concat(new, F.array(F.lit(""))).alias("new")), lambda x: F.array(x["plain"], x["new"]))), "")
     replaced = F.size(F.filter(mentions, lambda m: F.map_contains_key("new", m)))

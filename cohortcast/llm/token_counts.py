@@ -24,7 +24,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cohortcast.llm.piece_encoding import LONGEST_KEPT, PieceEncoder
+from cohortcast.llm.piece_encoding import PieceEncoder
+from cohortcast.llm.worker_memory import Remembering, remembered
 
 CUT = re.compile(r" (?=\S)")
 PIECES_KEPT = 1_000_000
@@ -38,11 +39,12 @@ def frequent_lengths(tokenizer: Tokenizer) -> dict[str, int]:
 
 
 class PieceCounter:
-    """Counts tokens of texts with a table of frequent pieces and a growing cache of others."""
+    """Counts tokens of texts with a table of frequent pieces and a growing memory of others."""
 
-    def __init__(self, encoder: PieceEncoder, frequent: dict[str, int]):
-        self.encoder, self.frequent = encoder, frequent
-        self.known = dict(frequent)
+    def __init__(self, definition: str, frequent: dict[str, int]):
+        self.encoder = PieceEncoder(definition)
+        self.others = Remembering(lambda piece: len(self.encoder.encode(" " + piece)) // 4, PIECES_KEPT)
+        self.frequent = frequent
 
     def count(self, text: str | None) -> int:
         if not text:
@@ -50,19 +52,8 @@ class PieceCounter:
         if self.encoder.stands_alone(text):
             return len(self.encoder.encode_whole(text)) // 4
         first, *pieces = CUT.split(text)
-        total = len(self.encoder.encode(first)) // 4
-        try:
-            return total + sum(map(self.known.__getitem__, pieces))
-        except KeyError:
-            return total + sum([self.known.get(p) or self._miss(p) for p in pieces])
-
-    def _miss(self, piece: str) -> int:
-        n = len(self.encoder.encode(" " + piece)) // 4
-        if len(piece) <= LONGEST_KEPT:
-            if len(self.known) >= PIECES_KEPT:
-                self.known = dict(self.frequent)
-            self.known[piece] = n
-        return n
+        frequent, others = self.frequent, self.others
+        return len(self.encoder.encode(first)) // 4 + sum([frequent.get(p) or others[p] for p in pieces])
 
 
 def token_counter(spark: SparkSession, tokenizer_path: str):
@@ -76,25 +67,13 @@ def token_counter(spark: SparkSession, tokenizer_path: str):
 
     @F.pandas_udf("long")
     def n_tokens(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        counter = _worker_counter(shared)
+        counter = remembered(shared.value[0], lambda: PieceCounter(*shared.value))
         for texts in batches:
             yield pd.Series([counter.count(t) for t in texts], dtype="int64")
 
     return n_tokens
 
 
-_COUNTERS: dict[str, PieceCounter] = {}
-
-
-def _worker_counter(shared) -> PieceCounter:
-    """The worker's counter for this tokenizer, so later tasks find the cache filled."""
-    definition, frequent = shared.value
-    if definition not in _COUNTERS:
-        _COUNTERS.clear()
-        _COUNTERS[definition] = PieceCounter(PieceEncoder(definition), frequent)
-    return _COUNTERS[definition]
-
-
 def token_counts(docs: DataFrame, tokenizer_path: str, limit: int = 512, text: str | Column = "text") -> DataFrame:
     """``docs`` with n_bytes (UTF-8), n_tokens and over_limit (more than ``limit`` tokens)."""
     whole = F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit(""))
