@@ -29,9 +29,9 @@ from cohortcast.llm.worker_memory import remembered
 
 LETTERS = re.compile(r"[^\W\d_]+")
 BUCKETS = 1 << 18
-FEATURES = 24
+FEATURES = 16
 UNDETERMINED = "und"
-WORDS_KEPT = 500_000
+WORDS_KEPT = 900_000
 #: Length of the texts that one task labels together, apart from a single longer text.
 CHARACTERS_AT_ONCE = 4_000_000
 
@@ -63,7 +63,7 @@ def word_features(word: str) -> list[int]:
     """Buckets of the word, its affixes and its letter trigrams; at most FEATURES, 0 is never used."""
     w = f"^{word.lower()}$"
     parts = [w, *(f"p{w[1:i]}" for i in (2, 3, 4)), *(f"s{w[-i:-1]}" for i in (2, 3, 4))]
-    parts += [w[i : i + 3] for i in range(len(w) - 2)] + [w[i : i + 2] for i in range(len(w) - 1)]
+    parts += [w[i : i + 3] for i in range(len(w) - 2)]
     return [crc32(p.encode()) % (BUCKETS - 1) + 1 for p in parts[:FEATURES]]
 
 

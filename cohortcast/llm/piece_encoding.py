@@ -26,7 +26,7 @@ BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N
 PLAIN = re.compile(r" ?[!-~¡-Ɂ]+")
 #: White space to Python but not to the library's patterns.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
-WORDS_KEPT = 800_000
+WORDS_KEPT = 400_000
 
 
 def byte_alphabet() -> dict[int, int]:

@@ -117,7 +117,7 @@ def ordinary_deviations(transitions: np.ndarray, seed: int = 7) -> np.ndarray:
     out = np.zeros((len(ENCODINGS), len(LENGTHS), 3))
     for e, alphabet in enumerate(ENCODINGS.values()):
         at, k = [BASE64.index(c) for c in alphabet], len(alphabet)
-        chain = transitions[np.ix_(at, at)] + 0.5
+        chain = transitions[np.ix_(at, at)] + 0.01
         start = chain.sum(1).cumsum() / chain.sum()
         step = (chain / chain.sum(1, keepdims=True)).cumsum(1)
         values = np.zeros((SIMULATED, LENGTHS[-1]), np.int64)
