@@ -17,16 +17,22 @@ Parameters follow the usual tree-library meanings and are mapped onto
   approximation of weakest-link pruning.
 * trees grow to MLlib's depth limit (30) with bootstrap samples and a seed.
 
-Grid search removes candidates that map to the same MLlib model before
-fitting, fits the remaining (candidate, fold) pairs concurrently from a
-thread pool (each fit is its own set of Spark jobs, as ``CrossValidator``
-does with ``parallelism``), and scores held-out folds in Spark.
+Grid search fits each distinct model of a fold once. Candidates that map to the
+same MLlib settings are merged, and so are all positive alphas for which no
+tree would split: if a forest that may use every feature and single-row leaves
+stays a set of single nodes at some minimum gain, so does every forest with
+fewer choices or a higher gain, on the same bootstrap samples. The remaining
+(candidate, fold) pairs are fitted concurrently from a thread pool (each fit is
+its own set of Spark jobs, as ``CrossValidator`` does with ``parallelism``).
+Finished scores are handed to the caller one by one, so a stopped search can
+go on where it was.
 """
 
 from __future__ import annotations
 
 import itertools
 import math
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -39,7 +45,8 @@ from pyspark.sql import functions as F
 
 SEED = 10419491
 MAX_DEPTH = 30
-MAX_BINS = 64
+#: Enough for every distinct value of a daily table; MLlib never uses more bins than rows.
+MAX_BINS = 1024
 
 
 @dataclass(frozen=True)
@@ -129,32 +136,59 @@ def r2_on(model: PipelineModel, test: DataFrame) -> float:
     return 1.0 - s["sse"] / s["tss"]
 
 
+def constant_from(prepared: DataFrame, alphas: list[float], n_features: int, trees: int, seed: int) -> float:
+    """The least of the positive ``alphas`` from which on every forest is a set of single nodes, or infinity."""
+    for alpha in sorted(alphas):
+        forest = forest_estimator((n_features, 1, alpha), trees, seed).fit(prepared)
+        if forest.totalNumNodes == forest.getNumTrees:
+            return alpha
+    return math.inf
+
+
 def grid_search(data: DataFrame, features: list[str], covariates: list[str], grid: list[ForestParams],
-                fold_col: str, trees: int, seed: int = SEED, parallelism: int = 8) -> list[tuple]:
-    """Mean held-out R-squared per candidate, in grid order: [(params, mean_r2)]."""
+                fold_col: str, trees: int, seed: int = SEED, parallelism: int = 8,
+                finished: dict[str, float] | None = None, on_score: Callable[[str, float], None] | None = None,
+                ) -> list[tuple]:
+    """Mean held-out R-squared per candidate, in grid order: [(params, mean_r2)].
+
+    ``finished`` holds scores of an earlier, stopped search by the keys that
+    ``on_score`` was called with.
+    """
     data = data.coalesce(1).cache()
-    fold_stats = {
-        r[fold_col]: r for r in data.groupBy(fold_col).agg(F.count(F.lit(1)).alias("n")).collect()
-    }
-    folds = sorted(fold_stats)
-    jobs: dict[tuple, tuple] = {}
-    plan: dict[tuple, list] = {}
-    for f in folds:
-        train = data.where(F.col(fold_col) != f)
+    scores = dict(finished or {})
+    plan: dict[int, list[str]] = {}
+    jobs: dict[str, tuple] = {}
+    prepared = {}
+    for (fold,) in data.select(fold_col).distinct().orderBy(fold_col).collect():
+        train = data.where(F.col(fold_col) != fold)
+        prepare = Pipeline(stages=forest_pipeline(features, covariates, ("stump",), 1, seed).getStages()[:-1]).fit(train)
+        columns = ["label", "features"]
+        prepared[fold] = (
+            prepare.transform(train).select(*columns).cache(),
+            prepare.transform(data.where(F.col(fold_col) == fold)).select(*columns).cache(),
+        )
         st = train.agg(F.count(F.lit(1)).alias("n"), F.min("label").alias("lo"), F.max("label").alias("hi")).first()
-        for i, p in enumerate(grid):
-            key = (f,) + mllib_settings(p, st["n"], len(features), (st["hi"] or 0) - (st["lo"] or 0))
-            jobs.setdefault(key, (f, key[1:]))
+        settings = [mllib_settings(p, st["n"], len(features), (st["hi"] or 0) - (st["lo"] or 0)) for p in grid]
+        positive = {s[2] for s in settings if s != ("stump",) and s[2] > 0}
+        constant = constant_from(prepared[fold][0], sorted(positive), len(features), trees, seed)
+        for i, s in enumerate(settings):
+            if s != ("stump",) and s[2] >= constant:
+                s = ("stump",)
+            key = repr((fold, s))
+            jobs[key] = (fold, s)
             plan.setdefault(i, []).append(key)
 
-    def run(item):
-        key, (f, settings) = item
-        train = data.where(F.col(fold_col) != f)
-        test = data.where(F.col(fold_col) == f)
-        model = forest_pipeline(features, covariates, settings, trees, seed).fit(train)
-        return key, r2_on(model, test)
+    def run(key: str) -> None:
+        fold, settings = jobs[key]
+        train, test = prepared[fold]
+        scores[key] = r2_on(forest_estimator(settings, trees, seed).fit(train), test)
+        if on_score:
+            on_score(key, scores[key])
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        scores = dict(pool.map(run, jobs.items()))
+        list(pool.map(run, [k for k in jobs if k not in scores]))
+    for frames in prepared.values():
+        for frame in frames:
+            frame.unpersist()
     data.unpersist()
     return [(p, float(np.mean([scores[k] for k in plan[i]]))) for i, p in enumerate(grid)]

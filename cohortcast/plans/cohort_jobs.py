@@ -207,9 +207,10 @@ def activation_with_non_visitors(spark: SparkSession, data_dir: str, spec: Cohor
     """Daily activation over all eligible members with a day-28 snapshot, visitors or not."""
     p = _pipeline(spark, data_dir, spec)
     members = p.cohort.where(F.col("user_id").isNotNull()).select(*C.MEMBER_KEYS).distinct()
-    weeks = p.member_weeks.select(*C.MEMBER_KEYS, "active_weeks")
-    with_weeks = members.join(weeks, list(C.MEMBER_KEYS), "left").withColumn(
-        "active_weeks", F.coalesce(F.col("active_weeks"), F.lit(0).cast("long"))
+    weeks = p.member_weeks.select(*[F.col(k).alias(f"_{k}") for k in C.MEMBER_KEYS], "active_weeks")
+    same_member = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in C.MEMBER_KEYS]  # billing frequency may be null
+    with_weeks = members.join(weeks, same_member, "left").select(
+        *C.MEMBER_KEYS, F.coalesce("active_weeks", F.lit(0).cast("long")).alias("active_weeks")
     )
     rows = C.day28_snapshots(with_weeks, p.snapshots, spec)
     return rows.groupBy("start_dt").agg(

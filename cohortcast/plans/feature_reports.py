@@ -35,16 +35,14 @@ def _long_covariates(daily: DataFrame, columns) -> DataFrame:
 
 
 def feature_correlations(spark: SparkSession, data_dir: str, spec: CohortSpec = DEFAULT_SPEC) -> DataFrame:
-    """Pearson correlation of each covariate with the label, per period."""
+    """Pearson correlation of each covariate with the label, per period, over the days that have both."""
     _, daily = _daily(spark, data_dir, spec)
-    long = _long_covariates(daily, COVARIATES).where(
-        F.col("x").isNotNull() & F.col(LABEL).isNotNull()
-    )
-    g = long.groupBy("period", "covariate").agg(
-        F.count(F.lit(1)).alias("n_days"),
+    both = F.col("x").isNotNull() & F.col(LABEL).isNotNull()
+    g = _long_covariates(daily, COVARIATES).groupBy("period", "covariate").agg(
+        F.count(F.when(both, 1)).alias("n_days"),
         F.covar_pop("x", LABEL).alias("_c"),
-        F.var_pop("x").alias("_vx"),
-        F.var_pop(LABEL).alias("_vy"),
+        F.var_pop(F.when(both, F.col("x"))).alias("_vx"),
+        F.var_pop(F.when(both, F.col(LABEL))).alias("_vy"),
     )
     ok = (F.col("n_days") >= 2) & (F.col("_vx") > 0) & (F.col("_vy") > 0)
     return g.select(

@@ -207,9 +207,9 @@ def partitioned_page_views_load(spark: SparkSession, data_dir: str, spec: Cohort
     pv = read_input(spark, data_dir, "page_views", cols)
     target = dataset_table(spark, data_dir, PAGE_VIEW_TABLE)
     overwrite_partitions(pv, target, ("partition_dt",))
-    # The committed write holds exactly the input rows, so the per-partition
-    # report is taken from the input instead of listing every landed folder.
-    return pv.groupBy("partition_dt").agg(
+    landed = spark.read.schema(pv.schema).parquet(target)
+    written = landed.join(pv.select("partition_dt").distinct(), "partition_dt", "left_semi")
+    return written.groupBy("partition_dt").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.sum(F.col("user_id").isNull().cast("long")).alias("n_null_user"),
         F.count_distinct("user_id").alias("n_distinct_user"),

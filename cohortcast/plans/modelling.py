@@ -33,7 +33,7 @@ from cohortcast.operators.features import COVARIATES, LABEL, all_start_dates
 from cohortcast.operators.folds import contiguous_folds
 from cohortcast.operators.util import safe_ratio, with_scalars
 from cohortcast.session import table_root
-from cohortcast.sources.sinks import publish, read_published
+from cohortcast.sources.sinks import hadoop_fs, publish, read_published
 from cohortcast.sources.tables import read_inputs
 from cohortcast.spec import DEFAULT_SPEC, CohortSpec
 
@@ -44,16 +44,14 @@ MODELS = ("rf", "lasso", "ridge")
 class ForestSearch:
     """How the forest is tuned and refitted.
 
-    ``search_trees`` sets the size of each cross-validation forest. Scoring all
-    2,500 grid points with 500-tree forests on five folds means thousands of
-    forest fits even after equivalent candidates are merged, so the search
-    uses smaller forests by default; the winner is always refitted with
-    ``refit_trees`` trees and the study's seed.
+    Each of the 2,500 grid points is scored on every fold by a forest of
+    ``search_trees`` trees. Equal candidates are fitted once and every finished
+    score is stored, so a search that was stopped goes on where it was.
     """
 
     grid: tuple = field(default_factory=lambda: tuple(RF.study_grid()))
     folds: int = 5
-    search_trees: int = 20
+    search_trees: int = 500
     refit_trees: int = 500
     seed: int = RF.SEED
     parallelism: int = 16
@@ -186,10 +184,17 @@ class Study:
         found = read_published(self.spark, table)
         if found is not None:
             return found
+        progress = f"{table}-scores"
+        fs, root = hadoop_fs(self.spark, progress)
+        finished = {r.key: r.score for r in self.spark.read.schema("key string, score double").parquet(progress).collect()} if fs.exists(root) else {}
+
+        def store(key: str, score: float) -> None:
+            self.spark.createDataFrame([(key, score)], "key string, score double").coalesce(1).write.mode("append").parquet(progress)
+
         results = RF.grid_search(
             self.fit_days.select("start_dt", "label", f"fold{self.search.folds}", *self.names),
             self.names, list(COVARIATES), list(self.search.grid), f"fold{self.search.folds}",
-            self.search.search_trees, self.search.seed, self.search.parallelism,
+            self.search.search_trees, self.search.seed, self.search.parallelism, finished, store,
         )
         order = sorted(range(len(results)), key=lambda i: (-results[i][1], i))
         rank = {i: r + 1 for r, i in enumerate(order)}

@@ -3,7 +3,9 @@
   SELECT m.*, COALESCE(w.active_weeks, 0) AS active_weeks
   FROM (SELECT DISTINCT entitlement, platform, billing_frequency, user_id, start_dt
         FROM pairs WHERE user_id IS NOT NULL) m
-  LEFT JOIN mweeks w USING (entitlement, platform, billing_frequency, user_id, start_dt)
+  LEFT JOIN mweeks w ON m.entitlement = w.entitlement AND m.platform = w.platform
+    AND m.billing_frequency IS NOT DISTINCT FROM w.billing_frequency
+    AND m.user_id = w.user_id AND m.start_dt = w.start_dt
 ), r AS (
   SELECT allm.* FROM allm JOIN snapshots s
     ON s.user_id = allm.user_id AND s.partition_dt = allm.start_dt + 28

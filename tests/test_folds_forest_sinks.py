@@ -86,3 +86,24 @@ def test_missing_column_is_rejected(spark, tmp_path):
     spark.createDataFrame([(1, "iOS")], "subscriber_id long, platform string").write.parquet(str(path))
     with pytest.raises(InputSchemaError):
         read_input(spark, str(tmp_path), "plans")
+
+
+def test_merged_candidates_score_as_if_fitted_alone_and_searches_resume(planted):
+    names = ["pct_save_in_mo1", "noise"]
+    grid = [RF.ForestParams(2, f, 0.02, a) for f in (0.5, 1.0) for a in (0.0, 0.001, 0.05, 0.2)]
+    stored = {}
+    merged = RF.grid_search(planted, names, names[:1], grid, "fold5", 10, on_score=stored.__setitem__)
+    folds = [r[0] for r in planted.select("fold5").distinct().collect()]
+    assert len(stored) < len(grid) * len(folds)
+    for params, score in merged[::3]:
+        alone = []
+        for fold in folds:
+            train = planted.where(f"fold5 != {fold}")
+            model = RF.fit_forest(train, names, names[:1], params, trees=10)
+            alone.append(RF.r2_on(model, planted.where(f"fold5 = {fold}")))
+        assert abs(score - sum(alone) / len(alone)) < 1e-9
+
+    def fitted_again(key, score):
+        raise AssertionError(key)
+
+    assert RF.grid_search(planted, names, names[:1], grid, "fold5", 10, finished=stored, on_score=fitted_again) == merged
