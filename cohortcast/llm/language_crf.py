@@ -31,7 +31,7 @@ LETTERS = re.compile(r"[^\W\d_]+")
 BUCKETS = 1 << 18
 FEATURES = 16
 UNDETERMINED = "und"
-WORDS_KEPT = 900_000
+WORDS_KEPT = 600_000
 #: Length of the texts that one task labels together, apart from a single longer text.
 CHARACTERS_AT_ONCE = 4_000_000
 

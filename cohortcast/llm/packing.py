@@ -29,7 +29,7 @@ from cohortcast.llm.worker_memory import Remembering, remembered
 
 #: Remainders that one group of windows is packed from; bounds a task's memory.
 GROUP = 500_000
-PIECES_KEPT = 800_000
+PIECES_KEPT = 600_000
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 

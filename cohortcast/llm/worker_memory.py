@@ -11,6 +11,8 @@ from __future__ import annotations
 from collections.abc import Callable, Hashable
 from typing import TypeVar
 
+import pyarrow as pa
+
 T = TypeVar("T")
 _HELD: dict[Hashable, object] = {}
 
@@ -18,6 +20,7 @@ _HELD: dict[Hashable, object] = {}
 def remembered(key: Hashable, make: Callable[[], T]) -> T:
     if key not in _HELD:
         _HELD.clear()
+        pa.default_memory_pool().release_unused()
         _HELD[key] = make()
     return _HELD[key]
 
