@@ -86,10 +86,10 @@ def best_fit_decreasing(lengths: np.ndarray, size: int) -> tuple[np.ndarray, np.
 class TextEncoder:
     """Token ids of texts as little-endian unsigned 32-bit bytes, remembered by white-space-delimited piece."""
 
-    def __init__(self, definition: str, end_id: int):
+    def __init__(self, definition: str, end_id: int, most: int = PIECES_KEPT):
         self.pieces = PieceEncoder(definition)
         self.end = pack_ids([end_id])
-        self.known = Remembering(self.pieces.encode, PIECES_KEPT)
+        self.known = Remembering(self.pieces.encode, most)
 
     def encode(self, text: str | None) -> bytes:
         text = text or ""
@@ -98,7 +98,8 @@ class TextEncoder:
         return b"".join(map(self.known.__getitem__, text.split())) + self.end
 
 
-def pack_documents(docs: DataFrame, tokenizer_path: str, size: int = 2048, end_id: int = 1) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer_path: str, size: int = 2048, end_id: int = 1,
+                   pieces_kept: int = PIECES_KEPT) -> DataFrame:
     """One row per piece of a document: where it starts, and where it lies in which sequence.
 
     ``docs`` needs doc_id and text; other columns are ignored. ``length`` ids
@@ -109,13 +110,14 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, size: int = 2048, end_i
     a repeated row are packed like any other. No rows give no pieces.
 
     The tokenizer must drop white space between words and never join tokens
-    across it; pieces between white space are then encoded one by one.
+    across it; pieces between white space are then encoded one by one. Each
+    Python worker remembers ``pieces_kept`` of them, about 200 bytes each.
     """
     with open(tokenizer_path, encoding="utf-8") as f:
         shared = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = remembered((shared.value, end_id), lambda: TextEncoder(shared.value, end_id))
+        encoder = remembered((shared.value, end_id), lambda: TextEncoder(shared.value, end_id, pieces_kept))
         first = TaskContext.get().partitionId() << 33  # leaves each partition eight billion sequences
         held, rows = [], 0
         for batch in batches:

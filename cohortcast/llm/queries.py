@@ -50,7 +50,7 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the pieces of each document lie in training sequences of 2,048 tokens."""
-    return packing.pack_documents(table(spark, data_dir, "documents"), tokenizer("word_bpe_49k.json"))
+    return packing.pack_documents(table(spark, data_dir, "documents"), tokenizer("word_bpe_49k.json"), pieces_kept=1_000_000)
 
 
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
