@@ -5,11 +5,12 @@ Parameters follow the usual tree-library meanings and are mapped onto
 
 * ``max_features`` (fraction) -> ``featureSubsetStrategy`` = floor(f * p) as a
   count, at least 1 (MLlib rounds fractions up, so a count is passed);
-* ``min_samples_leaf`` (fraction) -> ``minInstancesPerNode`` = ceil(f * n),
-  with ``n`` the number of rows being fitted;
+* ``min_samples_leaf`` -> ``minInstancesPerNode``: a count, or ceil(f * n) for
+  a fraction, with ``n`` the number of rows being fitted;
 * ``min_samples_split`` has no MLlib counterpart. A split already needs two
   leaves of ``minInstancesPerNode`` rows, so values up to twice the leaf size
-  change nothing; larger values are not represented;
+  change nothing. A single fit refuses larger values; in the grid search they
+  can arise only for a few rows and count as twice the leaf size;
 * ``ccp_alpha`` -> ``minInfoGain``. MLlib has no cost-complexity pruning. The
   two agree at both ends: 0 prunes nothing, and a value above the largest
   possible variance reduction, ``(max - min)^2 / 4`` of the labels, leaves
@@ -39,7 +40,11 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import Imputer, VectorAssembler
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.regression import (
+    DecisionTreeRegressionModel,
+    RandomForestRegressionModel,
+    RandomForestRegressor,
+)
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,14 +54,40 @@ MAX_DEPTH = 30
 MAX_BINS = 1024
 
 
+class LazyForestModel(RandomForestRegressionModel):
+    """A fitted forest whose trees get Python wrappers only when asked for.
+
+    PySpark lists a new model's parameters by reading its attributes, and its
+    own class wraps every tree on that occasion. With 500 trees that takes
+    seconds per fit, under the interpreter lock, so concurrent fits queue.
+    Plain properties are left out of that listing.
+    """
+
+    @property
+    def trees(self) -> list[DecisionTreeRegressionModel]:
+        return [DecisionTreeRegressionModel(tree) for tree in self._call_java("trees")]
+
+
+class ForestRegressor(RandomForestRegressor):
+    def _create_model(self, java_model) -> LazyForestModel:
+        return LazyForestModel(java_model)
+
+
 @dataclass(frozen=True)
 class ForestParams:
-    min_samples_split: int = 2
+    """``min_samples_leaf`` and ``min_samples_split``: integers are row counts, floats fractions of the fitted rows."""
+
+    min_samples_split: float = 2
     max_features: float = 0.5
     min_samples_leaf: float = 0.02
     ccp_alpha: float = 0.0
 
 
+def row_count(size: float, n_rows: int) -> int:
+    """A node size as rows: integers are counts, floats fractions of ``n_rows``, rounded up."""
+    return max(1, size if isinstance(size, int) else math.ceil(size * n_rows - 1e-9))
+
+
 # The study's grid, last parameter varying fastest.
 MIN_SAMPLES_SPLIT = (2, 4, 6, 8, 10)
 MAX_FEATURES = (0.4, 0.45, 0.5, 0.55, 0.6)
@@ -75,19 +106,19 @@ def study_grid() -> list[ForestParams]:
 def mllib_settings(params: ForestParams, n_rows: int, n_features: int, label_range: float) -> tuple:
     """The MLlib settings a candidate maps to: (subset count, min rows per node, min gain)."""
     mtry = max(1, int(math.floor(params.max_features * n_features + 1e-9)))
-    leaf = max(1, int(math.ceil(params.min_samples_leaf * n_rows - 1e-9)))
+    leaf = row_count(params.min_samples_leaf, n_rows)
     bound = label_range ** 2 / 4.0
     if params.ccp_alpha > bound:
         return ("stump",)
     return (mtry, leaf, float(params.ccp_alpha))
 
 
-def forest_estimator(settings: tuple, trees: int, seed: int, features_col: str = "features") -> RandomForestRegressor:
+def forest_estimator(settings: tuple, trees: int, seed: int, features_col: str = "features") -> ForestRegressor:
     if settings == ("stump",):
         mtry, leaf, gain, depth = 1, 1, 0.0, 0
     else:
         (mtry, leaf, gain), depth = settings, MAX_DEPTH
-    return RandomForestRegressor(
+    return ForestRegressor(
         featuresCol=features_col,
         labelCol="label",
         predictionCol="prediction",
@@ -118,6 +149,9 @@ def forest_pipeline(features: list[str], covariates: list[str], settings: tuple,
 def fit_forest(train: DataFrame, features: list[str], covariates: list[str], params: ForestParams,
                trees: int = 500, seed: int = SEED) -> PipelineModel:
     stats = train.agg(F.count(F.lit(1)).alias("n"), F.min("label").alias("lo"), F.max("label").alias("hi")).first()
+    split, leaf = (row_count(size, stats["n"]) for size in (params.min_samples_split, params.min_samples_leaf))
+    if split > max(2, 2 * leaf):
+        raise ValueError(f"min_samples_split of {split} rows needs min_samples_leaf of at least {-(-split // 2)} rows")
     settings = mllib_settings(params, stats["n"], len(features), (stats["hi"] or 0) - (stats["lo"] or 0))
     return forest_pipeline(features, covariates, settings, trees, seed).fit(train.coalesce(1))
 

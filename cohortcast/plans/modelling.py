@@ -11,6 +11,7 @@ days and the settings, so later jobs on unchanged inputs reuse them.
 from __future__ import annotations
 
 import hashlib
+import uuid
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -186,10 +187,15 @@ class Study:
             return found
         progress = f"{table}-scores"
         fs, root = hadoop_fs(self.spark, progress)
-        finished = {r.key: r.score for r in self.spark.read.schema("key string, score double").parquet(progress).collect()} if fs.exists(root) else {}
+        finished = {}
+        if fs.exists(root):
+            stored = self.spark.read.option("recursiveFileLookup", True).schema("key string, score double")
+            finished = {r.key: r.score for r in stored.parquet(progress).collect()}
 
         def store(key: str, score: float) -> None:
-            self.spark.createDataFrame([(key, score)], "key string, score double").coalesce(1).write.mode("append").parquet(progress)
+            # A folder of its own for each score: concurrent writers would end each other's commits in a shared one.
+            row = self.spark.createDataFrame([(key, score)], "key string, score double").coalesce(1)
+            row.write.parquet(f"{progress}/{uuid.uuid4().hex}")
 
         results = RF.grid_search(
             self.fit_days.select("start_dt", "label", f"fold{self.search.folds}", *self.names),
@@ -217,19 +223,28 @@ class Study:
         p = RF.ForestParams(int(r["min_samples_split"]), r["max_features"], r["min_samples_leaf"], r["ccp_alpha"])
         return p, float(r["mean_r2"])
 
-    def forest_model(self, params: RF.ForestParams | None = None, trees: int | None = None) -> PipelineModel:
+    def forest_model(self, params: RF.ForestParams | None = None, trees: int | None = None,
+                     seed: int | None = None) -> PipelineModel:
         """Forest fitted on all fit days; reused from the model store when present."""
+        return PipelineModel.load(self.forest_path(params, trees, seed))
+
+    def forest_path(self, params: RF.ForestParams | None = None, trees: int | None = None,
+                    seed: int | None = None) -> str:
+        """Where the forest of these settings and fit days is stored; fits it first if it is not."""
         params = params or self.best_forest_params[0]
         trees = trees or self.search.refit_trees
-        tag = hashlib.sha1(repr((params, trees, self.search.seed)).encode()).hexdigest()[:12]
-        path = f"{self._store('forest')}/{self.fingerprint}-{tag}"
-        try:
-            return PipelineModel.load(path)
-        except Exception:
-            pass
-        model = RF.fit_forest(self.fit_days, self.names, list(COVARIATES), params, trees, self.search.seed)
+        seed = self.search.seed if seed is None else seed
+        tag = hashlib.sha1(repr((params, trees, seed)).encode()).hexdigest()[:12]
+        stored = f"{self._store('forest')}/{self.fingerprint}-{tag}"
+        found = read_published(self.spark, stored)
+        if found is not None:
+            return found.first()["model_path"]
+        model = RF.fit_forest(self.fit_days, self.names, list(COVARIATES), params, trees, seed)
+        # A fresh folder counts only once its record is published, so a stopped save is never read.
+        path = f"{stored}-{uuid.uuid4().hex}"
         model.write().save(path)
-        return PipelineModel.load(path)
+        publish(self.spark.createDataFrame([(path,)], "model_path string"), stored)
+        return path
 
     def forest_predictions(self, model: PipelineModel, periods=("train", "validation")) -> DataFrame:
         rows = self.wide.where(F.col("period").isin(*periods))
@@ -334,10 +349,10 @@ def forest_grid_search(spark: SparkSession, data_dir: str, spec: CohortSpec = DE
 
 
 def forest_fit(spark: SparkSession, data_dir: str, spec: CohortSpec = DEFAULT_SPEC,
-               params: RF.ForestParams = RF.ForestParams()) -> DataFrame:
-    """In-sample predictions of a 500-tree bootstrapped forest on the fit days."""
+               params: RF.ForestParams = RF.ForestParams(), trees: int = 500, seed: int = RF.SEED) -> DataFrame:
+    """In-sample predictions of a bootstrapped forest on the fit days."""
     s = Study(spark, data_dir, spec)
-    model = s.forest_model(params, s.search.refit_trees)
+    model = s.forest_model(params, trees, seed)
     return model.transform(s.fit_days).select("start_dt", F.col("label").alias("actual"), "prediction")
 
 
