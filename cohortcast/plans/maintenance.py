@@ -11,7 +11,7 @@ from cohortcast.functions import dates
 from cohortcast.operators.features import CohortPipeline
 from cohortcast.plans.cohort_jobs import FEATURE_TABLE, daily_cohort_features
 from cohortcast.session import dataset_table
-from cohortcast.sources.sinks import overwrite_partitions, publish, read_published
+from cohortcast.sources.sinks import hadoop_fs, overwrite_partitions, publish, read_published
 from cohortcast.sources.tables import read_input, read_inputs
 from cohortcast.spec import DEFAULT_SPEC, CohortSpec
 
@@ -54,10 +54,12 @@ def feature_backfill_resumable(spark: SparkSession, data_dir: str, spec: CohortS
     """Build the daily feature table one calendar month of start dates at a time.
 
     Each month is a separate job that reads only the partitions its start
-    dates reach and replaces its own month partition; a ledger entry is
-    written once the month is in place. A restart skips months in the ledger,
-    so a stopped run resumes where it left off with no day missing or
-    doubled. ``stop_after`` ends the run after that many new months.
+    dates reach and replaces its own month partition. Once it is in place, a
+    month is recorded in the ledger if snapshots have arrived from beyond the
+    day-28 snapshot of its last start date. A restart skips recorded months
+    and builds the others again, so a stopped run resumes where it left off
+    with no day missing or doubled, and recent months gain the days that have
+    matured since. ``stop_after`` ends the run after that many months.
     """
     root = dataset_table(spark, data_dir, BACKFILL_TABLE)
     data_path, ledger_path = f"{root}/data", f"{root}/ledger"
@@ -65,10 +67,9 @@ def feature_backfill_resumable(spark: SparkSession, data_dir: str, spec: CohortS
     ts_type = subs.schema["start_ts"].dataType
     last = subs.agg(F.max(dates.local_date("start_ts", ts_type, spec.time_zone)).alias("d")).first()["d"]
     months = _months(spec.train_start, last) if last else []
-    try:
-        done = {r["month"] for r in spark.read.schema("month date").parquet(ledger_path).collect()}
-    except Exception:
-        done = set()
+    fs, ledger = hadoop_fs(spark, ledger_path)
+    done = {r["month"] for r in spark.read.schema("month date").parquet(ledger_path).collect()} if fs.exists(ledger) else set()
+    arrived = read_input(spark, data_dir, "snapshots", ("partition_dt",)).agg(F.max("partition_dt").alias("d")).first()["d"]
     inputs = read_inputs(spark, data_dir)
     built = 0
     for month in months:
@@ -80,7 +81,8 @@ def feature_backfill_resumable(spark: SparkSession, data_dir: str, spec: CohortS
         end = (end.replace(day=28) + dt.timedelta(days=4)).replace(day=1) - dt.timedelta(days=1)
         daily = CohortPipeline(inputs, spec, max(month, spec.train_start), end).daily()
         overwrite_partitions(daily.withColumn("month", F.lit(month)), data_path, ("month",))
-        spark.createDataFrame([(month,)], "month date").write.mode("append").parquet(ledger_path)
+        if arrived and arrived > end + dt.timedelta(days=spec.snapshot_offset):
+            spark.createDataFrame([(month,)], "month date").write.mode("append").parquet(ledger_path)
         built += 1
     if not months:
         return spark.createDataFrame([], "month date, n_days bigint")

@@ -1,9 +1,10 @@
 """Counterfactual baseline: score post-cut-off cohorts with the tuned forest and publish.
 
 The published table replaces its previous version only when completely
-written (see :mod:`cohortcast.sources.sinks`). The forest and the encoding it
-was fitted with are stored next to it, so the daily increment scores newly
-matured cohorts with exactly the same model and feature layout, without
+written (see :mod:`cohortcast.sources.sinks`). Each stored prediction names
+the forest that made it, and the encoding is kept under that forest's name.
+Predictions and model thus change together, and the daily increment scores
+newly matured cohorts with exactly the same model and feature layout, without
 refitting.
 
 Caveat kept from the study design: three covariates are measured in the same
@@ -22,39 +23,38 @@ from cohortcast.operators.encoding import FeatureEncoding, encode_wide
 from cohortcast.operators.features import CohortPipeline
 from cohortcast.plans.modelling import Study
 from cohortcast.session import dataset_table
-from cohortcast.sources.sinks import latest_version_path, publish, read_published
+from cohortcast.sources.sinks import publish, read_published
 from cohortcast.sources.tables import read_inputs
 from cohortcast.spec import DEFAULT_SPEC, CohortSpec
 
 PREDICTIONS = "counterfactual_predictions"
-MODEL_CARD = "counterfactual_model"
 
 
-def _paths(spark: SparkSession, data_dir: str) -> tuple[str, str]:
-    return dataset_table(spark, data_dir, PREDICTIONS), dataset_table(spark, data_dir, MODEL_CARD)
+def _score(model_path: str, wide: DataFrame) -> DataFrame:
+    return PipelineModel.load(model_path).transform(wide).select(
+        F.col("start_dt").alias("sub_start_dt"),
+        F.col("prediction").alias("activation_rate"),
+        F.lit(model_path).alias("model_path"),
+    )
 
 
-def _score(model: PipelineModel, wide: DataFrame) -> DataFrame:
-    return model.transform(wide).select(
-        F.col("start_dt").alias("sub_start_dt"), F.col("prediction").alias("activation_rate")
-    )
+def _encoding_table(model_path: str) -> str:
+    return f"{model_path}-encoding"
+
+
+def stored_baseline(spark: SparkSession, data_dir: str) -> DataFrame | None:
+    """The published predictions with the model that made them, or ``None`` before the first publish."""
+    return read_published(spark, dataset_table(spark, data_dir, PREDICTIONS))
 
 
 def counterfactual_predictions(spark: SparkSession, data_dir: str, spec: CohortSpec = DEFAULT_SPEC) -> DataFrame:
     """Publish the tuned forest's predicted activation for every scoring-period start date."""
     s = Study(spark, data_dir, spec)
-    model = s.forest_model()
-    table, card = _paths(spark, data_dir)
-    model_path = f"{card}/forest-{s.fingerprint}"
-    try:
-        PipelineModel.load(model_path)
-    except Exception:
-        model.write().save(model_path)
+    model_path = s.forest_path()
+    publish(s.encoding.to_frame(spark), _encoding_table(model_path))
     scoring = encode_wide(s.daily.where(F.col("period") == "score"), s.encoding)
-    publish(_score(model, scoring), table)
-    enc = s.encoding.to_frame(spark).withColumn("model_path", F.lit(model_path))
-    publish(enc, card)
-    return read_published(spark, table)
+    publish(_score(model_path, scoring), dataset_table(spark, data_dir, PREDICTIONS))
+    return stored_baseline(spark, data_dir).drop("model_path")
 
 
 def daily_counterfactual_increment(spark: SparkSession, data_dir: str, spec: CohortSpec = DEFAULT_SPEC) -> DataFrame:
@@ -63,26 +63,27 @@ def daily_counterfactual_increment(spark: SparkSession, data_dir: str, spec: Coh
     Uses the stored forest and encoding; stored predictions are never
     changed. A rerun with nothing new publishes nothing.
     """
-    table, card = _paths(spark, data_dir)
-    stored_card = read_published(spark, card)
-    if stored_card is None or latest_version_path(spark, table) is None:
+    stored = stored_baseline(spark, data_dir)
+    known = stored.first() if stored is not None else None
+    if known is None:
         return counterfactual_predictions(spark, data_dir, spec)
-    enc = FeatureEncoding.from_frame(stored_card)
-    model = PipelineModel.load(stored_card.first()["model_path"])
-    stored = read_published(spark, table)
-    p = CohortPipeline(read_inputs(spark, data_dir), spec, spec.score_start, None)
-    daily = p.daily()
+    encoding = FeatureEncoding.from_frame(read_published(spark, _encoding_table(known["model_path"])))
+    daily = CohortPipeline(read_inputs(spark, data_dir), spec, spec.score_start, None).daily()
     fresh = daily.join(stored.select(F.col("sub_start_dt").alias("start_dt")), "start_dt", "left_anti")
-    new_rows = _score(model, encode_wide(fresh, enc)).checkpoint(eager=True)
-    if new_rows.isEmpty():
-        return stored
-    publish(stored.unionByName(new_rows), table)
-    return read_published(spark, table)
+    new_rows = _score(known["model_path"], encode_wide(fresh, encoding)).checkpoint(eager=True)
+    if not new_rows.isEmpty():
+        publish(stored.unionByName(new_rows), dataset_table(spark, data_dir, PREDICTIONS))
+    return stored_baseline(spark, data_dir).drop("model_path")
 
 
 def counterfactual_lift(spark: SparkSession, data_dir: str, spec: CohortSpec = DEFAULT_SPEC) -> DataFrame:
-    """Actual against counterfactual activation per scoring day, in points, with members."""
-    preds = counterfactual_predictions(spark, data_dir, spec)
+    """Actual against counterfactual activation per scoring day, in points, with members.
+
+    Reads the published baseline and leaves it as it is; only if there is none yet, one is published first.
+    """
+    preds = stored_baseline(spark, data_dir)
+    if preds is None:
+        preds = counterfactual_predictions(spark, data_dir, spec)
     p = CohortPipeline(read_inputs(spark, data_dir), spec, spec.score_start, None)
     counts = p.activation.groupBy("start_dt").agg(
         F.count(F.lit(1)).alias("members"), F.avg(F.col("activated").cast("double")).alias("actual")

@@ -27,23 +27,41 @@ def _landed(spark: SparkSession, path: str) -> bool:
 
 
 def land_stream_sources(spark: SparkSession, data_dir: str) -> tuple[str, str]:
-    """Land page views and snapshots once as folders partitioned by arrival day.
+    """Land page views and snapshots as folders partitioned by arrival day.
 
-    The streams read these folders. A folder is written only if no complete
-    copy exists, so rerunning a job never hands the stream the same rows under
-    new file names.
+    The streams read these folders. The first run lands everything, later runs
+    append only rows that the input has gained since, repeats counted, so a
+    stream sees every row once.
     """
     root = dataset_table(spark, data_dir, STREAM_SOURCES)
     views, snaps = f"{root}/page_views", f"{root}/snapshots"
     for name, cols, path in (("page_views", VIEW_COLUMNS, views), ("snapshots", SNAPSHOT_COLUMNS, snaps)):
-        if not _landed(spark, path):
+        rows = read_input(spark, data_dir, name, cols)
+        if _landed(spark, path):
+            gained = _gained_rows(rows, spark.read.schema(rows.schema).parquet(path)).checkpoint(eager=True)
+            if not gained.isEmpty():
+                gained.write.mode("append").partitionBy("partition_dt").parquet(path)
+        else:
             # A whole-folder write, so the committer leaves _SUCCESS at its root.
-            read_input(spark, data_dir, name, cols).write.mode("overwrite").option(
+            rows.write.mode("overwrite").option(
                 "partitionOverwriteMode", "static"
             ).partitionBy("partition_dt").parquet(path)
     return views, snaps
 
 
+def _gained_rows(rows: DataFrame, landed: DataFrame) -> DataFrame:
+    """Rows of the input that are not landed yet; only arrival days whose row counts differ are compared."""
+    have = landed.groupBy(F.col("partition_dt").alias("_day")).agg(F.count(F.lit(1)).alias("_landed"))
+    counts = rows.groupBy("partition_dt").agg(F.count(F.lit(1)).alias("_rows"))
+    days = counts.join(have, F.col("partition_dt").eqNullSafe(F.col("_day")), "left").where(
+        ~F.col("_rows").eqNullSafe(F.col("_landed"))
+    ).select(F.col("partition_dt").alias("_changed"))
+    changed = F.col("partition_dt").eqNullSafe(F.col("_changed"))
+    return rows.join(days, changed, "left_semi").exceptAll(
+        landed.select(*rows.columns).join(days, changed, "left_semi")
+    )
+
+
 def _activation_stream(spark: SparkSession, data_dir: str, spec: CohortSpec) -> ActivationStream:
     views, snaps = land_stream_sources(spark, data_dir)
     stream = ActivationStream(
