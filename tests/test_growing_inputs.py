@@ -56,7 +56,8 @@ def test_gained_rows_count_repeats(spark):
 
 
 def test_increment_adds_only_missing_dates(spark, monkeypatch):
-    monkeypatch.setattr(modelling.Study, "best_forest_params", (ForestParams(min_samples_leaf=0.4), 0.0))
+    fitted = modelling.Study.forest_path
+    monkeypatch.setattr(modelling.Study, "forest_path", lambda study: fitted(study, ForestParams(), trees=5))
     folder = f"{data_root()}/sf0.001"
     table = dataset_table(spark, folder, publishing.PREDICTIONS)
     full = _rows(publishing.counterfactual_predictions(spark, folder))
