@@ -6,6 +6,12 @@ leaves are small. Vectors close to a split go down both sides (spill), so near
 pairs part rarely in one tree and practically never in all of them. Only
 vectors that share a leaf are compared, exactly and in double precision.
 
+How often a pair at the threshold parts depends on its distance relative to the
+spread of its label. Each label therefore gets its own number of levels and
+trees and its own spill: the cheapest with which such a pair meets with
+probability ``recall``, if projections are about normal. Where vectors lie so
+close together that splitting doesn't pay, all pairs of the label are compared.
+
 Directions are drawn from a seed, one for each level of a tree. Their middles
 and spreads are means over all vectors of a label, summed map-side. A vector
 can thus be sent to its leaves by itself: the sides it may take at each level
@@ -22,7 +28,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -36,9 +42,13 @@ from cohortcast.session import checkpoint_root
 
 @dataclass(frozen=True)
 class Forest:
-    """``spill``: half width of the band that goes down both sides, in spreads of the projection."""
+    """``trees`` and ``spill`` are the least that a label which is split gets.
+
+    ``spill`` is half the width of the band that goes down both sides, in spreads of the projection.
+    """
 
     threshold: float = 0.98
+    recall: float = 0.999
     trees: int = 6
     leaf: int = 256
     spill: float = 0.1
@@ -48,6 +58,30 @@ class Forest:
     def depth(self, vectors: int) -> int:
         return max(0, math.ceil(math.log2(max(vectors, 1) / self.leaf)))
 
+    def plan(self, vectors: int, size: int, spread: np.ndarray) -> tuple[int, int, float]:
+        """Levels, trees and spill for a label of so many vectors with these spreads of projections.
+
+        A pair parts at a split if its ends lie beyond the band on both sides.
+        The cost is that of moving vectors to leaves, which counts as ``leaf``
+        comparisons each, and of comparing them there.
+        """
+        best = (self.leaf + vectors, 0, 1, self.spill)
+        apart = math.sqrt((2 - 2 * self.threshold) / size) / np.maximum(spread, 1e-12)
+        for spill in self.spill * 1.25 ** np.arange(12):
+            z = 2 * spill / apart
+            above = np.array([math.erfc(x / math.sqrt(2)) / 2 for x in z])
+            beyond = 2 * (apart * np.exp(-z * z / 2) / math.sqrt(2 * math.pi) - 2 * spill * above)
+            parts = min(1.0, float(np.mean(beyond)) / math.sqrt(2 * math.pi))
+            both = 1 + math.erf(spill / math.sqrt(2))
+            for levels in range(1, self.depth(vectors) + 1):
+                meets = (1 - parts) ** levels
+                if meets < 1e-3:
+                    break
+                trees = self.trees if meets >= self.recall else max(self.trees, math.ceil(math.log(1 - self.recall) / math.log(1 - meets)))
+                cost = trees * both**levels * (self.leaf + vectors * (both / 2) ** levels)
+                best = min(best, (cost, levels, trees, float(spill)))
+        return best[1:]
+
     def directions(self, depth: int, size: int) -> np.ndarray:
         """(size, trees, depth) unit vectors."""
         d = np.random.default_rng([self.seed, size]).standard_normal((depth, self.trees, size))
@@ -92,6 +126,19 @@ def _middles(vectors: DataFrame, forest: Forest, depth: int) -> DataFrame:
     )
 
 
+def _plans(middles: DataFrame, sizes: DataFrame, forest: Forest) -> DataFrame:
+    """(kind, levels, trees, spill) for each label."""
+
+    def plan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [(r["kind"], *forest.plan(r["vectors"], r["size"], np.array(r["spread"]))) for r in batch.to_pylist()]
+            if rows:
+                yield pa.RecordBatch.from_pydict(dict(zip(("kind", "levels", "trees", "spill"), map(list, zip(*rows)))))
+
+    rows = middles.join(sizes, "kind").select("kind", "vectors", "size", "spread")
+    return rows.mapInArrow(plan, "kind long, levels long, trees long, spill double")
+
+
 def _leaves(vectors: DataFrame, forest: Forest, depth: int) -> DataFrame:
     """A row for each leaf that a vector lies in, with the sides it may take in every tree."""
 
@@ -110,15 +157,15 @@ def _leaves(vectors: DataFrame, forest: Forest, depth: int) -> DataFrame:
 
 
 def _sent(part: pa.Table, forest: Forest, depth: int) -> pa.RecordBatch:
-    levels = min(depth, forest.depth(part.column("vectors")[0].as_py()))
+    levels, trees, spill = (part.column(n)[0].as_py() for n in ("levels", "trees", "spill"))
     rows = unit_rows(part.column("embedding"))
     shape = (forest.trees, depth)
     middle, spread = (np.array(part.column(n)[0].as_py()).reshape(shape) for n in ("middle", "spread"))
     at = np.einsum("nd,dtl->ntl", rows, forest.directions(depth, rows.shape[1])) - middle
     bits = 1 << np.arange(levels)
-    left = ((at <= forest.spill * spread)[:, :, :levels] * bits).sum(2)
-    right = ((at >= -forest.spill * spread)[:, :, :levels] * bits).sum(2)
-    row, tree = (x.ravel() for x in np.indices(left.shape))
+    left = ((at <= spill * spread)[:, :, :levels] * bits).sum(2)
+    right = ((at >= -spill * spread)[:, :, :levels] * bits).sum(2)
+    row, tree = (x.ravel() for x in np.indices((len(left), trees)))
     leaf = np.zeros(len(row), np.int64)
     for bit in bits:
         goes_left, goes_right = left[row, tree] & bit != 0, right[row, tree] & bit != 0
@@ -187,7 +234,11 @@ def similar_vectors(vectors: DataFrame, forest: Forest = Forest()) -> DataFrame:
 
     largest = firsts.groupBy("kind").count().agg(F.max("count")).first()[0] or 0
     depth = max(1, forest.depth(largest))
-    leaves = _leaves(firsts.join(_middles(firsts, forest, depth), "kind"), forest, depth)
+    sizes = firsts.groupBy("kind").agg(F.max(F.size("embedding")).alias("size"))
+    plans = _plans(_middles(firsts, forest, depth), sizes, forest).checkpoint()
+    forest = replace(forest, trees=plans.agg(F.max("trees")).first()[0] or 1)
+    middles = _middles(firsts, forest, depth).join(plans, "kind")
+    leaves = _leaves(firsts.join(middles, "kind"), forest, depth)
     leaves = leaves.withColumn("node", F.xxhash64("kind", "tree", "leaf")).checkpoint()
     sizes = leaves.groupBy("node").agg(F.ceil(F.count("*") / forest.block).cast("long").alias("blocks"))
     links = map_groups(

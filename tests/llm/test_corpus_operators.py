@@ -78,6 +78,25 @@ def test_similar_vectors_equal_brute_force(spark):
     assert len(found) == len(rows)
 
 
+def concentrated_pairs():
+    """Unit vectors with a mean cosine of about 0.85, each of the first half with a partner just above 0.98."""
+    rng = np.random.default_rng(8)
+    unit = lambda v: v / np.linalg.norm(v, axis=1, keepdims=True)
+    first = unit(2.4 * np.eye(32)[0] + unit(rng.normal(size=(6_000, 32))))
+    aside = rng.normal(size=first.shape)
+    aside = unit(aside - (aside * first).sum(1, keepdims=True) * first)
+    return np.concatenate([first, 0.9801 * first + np.sqrt(1 - 0.9801**2) * aside])
+
+
+def test_links_within_a_large_concentrated_label(spark):
+    vectors = concentrated_pairs()
+    near = sum(int((vectors[i : i + 1000] @ vectors.T >= 0.98).sum()) for i in range(0, len(vectors), 1000)) - len(vectors)
+    rows = [(i, v.tolist(), 0) for i, v in enumerate(vectors)]
+    found = projection_forest.similar_vectors(
+        table(spark, rows, "vec_id long, embedding array<double>, label int"), projection_forest.Forest(leaf=32))
+    assert near >= 12_000 and 0.998 * near <= found.agg(F.sum("n_links")).first()[0] <= near
+
+
 def test_components_of_a_long_chain(spark):
     edges = table(spark, [(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)], "a long, b long")
     found = {r.id: r.component for r in connected_components(edges).collect()}
