@@ -60,8 +60,15 @@ class Join:
 
     @property
     def runs(self) -> int:
-        """Repetitions after which a pair at the threshold has met in a first node with the target recall."""
-        return math.ceil(-math.log(1 - self.recall))
+        """Repetitions after which a pair at the threshold has met with the target recall, even if all its nodes are split.
+
+        A node that both are in passes them on to one common node on average,
+        so the chance that they part on the way grows with every level.
+        """
+        parted = 0.0
+        for _ in range(DEPTH):
+            parted = math.exp(parted - 1)
+        return math.ceil(math.log(1 - self.recall) / math.log(parted))
 
     @property
     def candidate_share(self) -> float:

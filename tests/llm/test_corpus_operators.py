@@ -78,6 +78,24 @@ def test_similar_vectors_equal_brute_force(spark):
     assert len(found) == len(rows)
 
 
+def test_similar_sets_meet_though_all_nodes_are_split():
+    join, rng, pairs = chosen_path_join.Join(), np.random.default_rng(6), 20_000
+    first = rng.integers(0, 2**32, (pairs, chosen_path_join.SAMPLES), np.uint64).astype(np.uint32)
+    second = np.where(rng.random(first.shape) < join.threshold, first, first + np.uint32(1))
+    met = np.zeros(pairs, bool)
+    for root in chosen_path_join._mix(np.arange(1, join.runs + 1, dtype=np.uint64)):
+        # Every pair has a tree of its own, as choices are the same for all that are in a node.
+        pair, node = np.arange(pairs), chosen_path_join._mix(root + np.arange(pairs, dtype=np.uint64) * np.uint64(1_000_003))
+        for _ in range(chosen_path_join.DEPTH):
+            row, child = chosen_path_join.paths(node, first[pair], join.branches)
+            other, same = chosen_path_join.paths(node, second[pair], join.branches)
+            shared = child == same  # both pick the same samples
+            assert (row == other).all()
+            pair, node = pair[row[shared]], child[shared]
+        met[pair] = True
+    assert met.mean() >= join.recall - 0.0007  # three standard errors
+
+
 def concentrated_pairs():
     """Unit vectors with a mean cosine of about 0.85, each of the first half with a partner just above 0.98."""
     rng = np.random.default_rng(8)
