@@ -27,9 +27,14 @@ from pyspark.sql import functions as F
 
 from cohortcast.llm.worker_memory import remembered
 
-LETTERS = re.compile(r"[^\W\d_]+")
+#: Letters of a word; a longer run of letters is cut into several words.
+LONGEST_WORD = 25
+LETTERS = re.compile(rf"[^\W\d_]{{1,{LONGEST_WORD}}}")
 BUCKETS = 1 << 18
-FEATURES = 16
+#: The word, six affixes and a trigram around each letter.
+FEATURES = 7 + LONGEST_WORD
+#: Share of a training step that each feature of a word takes.
+FEATURE_STEP = 1 / 16
 UNDETERMINED = "und"
 WORDS_KEPT = 600_000
 #: Length of the texts that one task labels together, apart from a single longer text.
@@ -60,7 +65,7 @@ class Model:
 
 
 def word_features(word: str) -> list[int]:
-    """Buckets of the word, its affixes and its letter trigrams; at most FEATURES, 0 is never used."""
+    """Buckets of the word, its affixes and all its letter trigrams; at most FEATURES, 0 is never used."""
     w = f"^{word.lower()}$"
     parts = [w, *(f"p{w[1:i]}" for i in (2, 3, 4)), *(f"s{w[-i:-1]}" for i in (2, 3, 4))]
     parts += [w[i : i + 3] for i in range(len(w) - 2)]
@@ -143,7 +148,7 @@ def _step(model: Model, rows: np.ndarray, labels: np.ndarray, training: Training
         model.weights[rows].sum(1), model.transitions, np.full(sequences, n))
     change = training.rate * (np.eye(size)[labels] - marginals(forward, backward))
     for label in range(size):
-        model.weights[:, label] += np.bincount(rows.ravel(), np.repeat(change[:, label], FEATURES) / FEATURES, BUCKETS)
+        model.weights[:, label] += np.bincount(rows.ravel(), np.repeat(change[:, label], FEATURES) * FEATURE_STEP, BUCKETS)
     model.weights[0] = 0  # stands for no feature
     ahead = (emit * backward).reshape(sequences, n, size)[:, 1:, None, :]
     pairs = forward.reshape(sequences, n, size)[:, :-1, :, None] * np.exp(model.transitions) * ahead
@@ -164,24 +169,19 @@ class Labeller:
         self.row: dict[str, int] = {}
         self.scores = np.zeros((0, len(self.model.languages)), np.float32)
 
-    def _learn(self, pieces: list[str]) -> None:
-        """Score new pieces; one without letters is no word and gets the row -1."""
-        words = ["".join(LETTERS.findall(p)) for p in pieces]
-        lettered = [w for w in words if w]
-        at = iter(range(len(self.scores), len(self.scores) + len(lettered)))
-        self.row.update((p, next(at) if w else -1) for p, w in zip(pieces, words))
-        self.scores = np.concatenate([self.scores, self.model.weights[feature_rows(lettered)].sum(1)])
+    def _learn(self, words: list[str]) -> None:
+        self.row.update(zip(words, range(len(self.scores), len(self.scores) + len(words))))
+        self.scores = np.concatenate([self.scores, self.model.weights[feature_rows(words)].sum(1)])
 
     def label(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Mean probability of each language over the words of each text, and the number of words."""
-        pieces = [text.split() for text in texts]
+        words = [LETTERS.findall(text) for text in texts]
         if len(self.row) > WORDS_KEPT:
             self._forget()
-        if new := set().union(*pieces).difference(self.row):
+        if new := set().union(*words).difference(self.row):
             self._learn(sorted(new))
         find = self.row.__getitem__
-        rows = [np.fromiter(map(find, p), np.int64, len(p)) for p in pieces]
-        rows = [r[r >= 0] for r in rows]
+        rows = [np.fromiter(map(find, w), np.int64, len(w)) for w in words]
         lengths = np.array([len(r) for r in rows])
         mean = np.zeros((len(texts), self.scores.shape[1]))
         worded = np.flatnonzero(lengths)
