@@ -263,6 +263,19 @@ def shared_counts(grams: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return common
 
 
+def _without_id(docs: DataFrame, join: Join) -> DataFrame:
+    """Result rows of documents that have no id to be linked by."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = [len(text_grams(t.as_py(), join.words)) for t in batch.column("text")]
+            none = pa.nulls(len(sizes), pa.int64())
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": none, "class_id": none, "n_links": pa.array([0] * len(sizes), pa.int64()), "n_grams": pa.array(sizes, pa.int64())})
+
+    return docs.select("text").mapInArrow(count, "doc_id long, class_id long, n_links long, n_grams long")
+
+
 def similar_documents(docs: DataFrame, join: Join = Join()) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text): its class and its number of links.
 
@@ -272,11 +285,13 @@ def similar_documents(docs: DataFrame, join: Join = Join()) -> DataFrame:
     Words are lower-case and cut at white space. A text of fewer words than an
     n-gram has is one n-gram of its own; null and empty texts have none and
     link with nothing. Rows that repeat an id and its text share one class and
-    count one by one; a null id is in no class but its own. Other columns are
-    ignored.
+    count one by one. A document with a null id links with nothing and has a
+    null class. Other columns are ignored.
     """
     checkpoint_root(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    alone = _without_id(docs.where("doc_id is null"), join)
+    docs = docs.where("doc_id is not null")
     words = F.trim(F.lower("text"))
     keyed = docs.select("doc_id", F.xxhash64(words).alias("h1"), F.xxhash64(F.lit(1), words).alias("h2"))
     groups = keyed.groupBy("h1", "h2").agg(F.min("doc_id").alias("id"), F.count("*").alias("copies"))
@@ -310,4 +325,5 @@ def similar_documents(docs: DataFrame, join: Join = Join()) -> DataFrame:
             (own + F.coalesce("links", F.lit(0))).alias("n_links"),
             F.coalesce("n_grams", F.lit(0)).alias("n_grams"),
         )
+        .union(alone)
     )

@@ -46,9 +46,14 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Select documents by the sources' budgets; one read in several epochs is there as often."""
-    chosen = mixture.mix_documents(queries.with_domain(docs), queries.word_count())
-    return docs.join(chosen.select("doc_id"), "doc_id").select(*docs.columns)
+    """Select documents by the sources' budgets; one read in several epochs is there as often.
+
+    Ids may be null or stand for several texts, so rows are told apart by all they hold.
+    """
+    row = F.concat_ws("-", F.xxhash64(*docs.columns), F.xxhash64(F.lit(1), *docs.columns))
+    keyed = docs.withColumn("_row", row)
+    chosen = mixture.mix_documents(queries.with_domain(keyed), queries.word_count(), id_column="_row")
+    return keyed.join(chosen.select("_row", "epoch").distinct(), "_row").select(*docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

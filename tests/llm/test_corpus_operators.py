@@ -5,6 +5,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from cohortcast.llm import block_naming, chosen_path_join, mixture, projection_forest, warc_revisits
 from cohortcast.llm.components import connected_components
 
@@ -78,6 +79,18 @@ def test_similar_vectors_equal_brute_force(spark):
     assert len(found) == len(rows)
 
 
+def test_null_and_repeated_ids_pass_the_pipeline_stages(spark):
+    text = lambda i: " ".join(f"w{i}x{j}" for j in range(20))  # made up
+    rows = [(None, text(0)), (None, text(1)), (7, text(2)), (7, text(3)), (8, text(4)), (9, text(4) + " more")]
+    docs = table(spark, [(i, t, "en", "web1") for i, t in rows], "doc_id long, text string, lang string, source string")
+    left = corpus_pipeline.without_near_copies(spark, docs, "")
+    assert sorted(r.text for r in left.collect()) == sorted(t for _, t in rows[:5])
+    classes = chosen_path_join.similar_documents(docs).where("doc_id is null").collect()
+    assert [(r.class_id, r.n_links, r.n_grams) for r in classes] == [(None, 0, 16)] * 2
+    mixed = corpus_pipeline.mixed(spark, docs, "")
+    assert sorted(r.text for r in mixed.collect()) == sorted(t for _, t in rows)
+
+
 def test_similar_sets_meet_though_all_nodes_are_split():
     join, rng, pairs = chosen_path_join.Join(), np.random.default_rng(6), 20_000
     first = rng.integers(0, 2**32, (pairs, chosen_path_join.SAMPLES), np.uint64).astype(np.uint32)
