@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortcast.llm import block_naming, chosen_path_join, language_crf, mixture, packing, projection_forest, secret_scan, surrogates, token_counts
+from cohortcast.llm import block_naming, chosen_path_join, language_crf, lexical_search, mixture, packing, projection_forest, secret_scan, surrogates, token_counts
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -82,3 +82,8 @@ def word_count(text: str = "text"):
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents to read in which epoch so that small domains, languages and sources count for more."""
     return mixture.mix_documents(with_domain(table(spark, data_dir, "documents")), word_count())
+
+
+def documents_for_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifty documents that share most with each benchmark item, to find leaked test data."""
+    return lexical_search.rank_documents(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
