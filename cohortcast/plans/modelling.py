@@ -1,23 +1,21 @@
 """Model jobs: feature matrices, folds, lasso, ridge, forest, comparison and reports.
 
-All jobs of one call share a :class:`Study`: the daily feature table is built
-once and checkpointed to the shared checkpoint folder (a few hundred rows per
-year of start dates), the encoding is fitted on training plus validation days,
-and fit days carry their contiguous fold numbers. Fitted forests and the
-forest search are kept below the table root, keyed by a fingerprint of the fit
-days and the settings, so later jobs on unchanged inputs reuse them.
+All jobs share a :class:`Study`. Its daily feature table is built once for the
+input files as they are and stored, so a second job reads no page views. The
+encoding is fitted on training plus validation days, and fit days carry their
+contiguous fold numbers. Fitted forests and the forest search are kept below
+the table root, keyed by a fingerprint of the fit days and the settings, so
+later jobs on unchanged inputs reuse them.
 """
 
 from __future__ import annotations
 
 import hashlib
-import uuid
 from dataclasses import dataclass, field
 from functools import cached_property
 
 import numpy as np
-from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortcast.functions import dates
@@ -30,12 +28,12 @@ from cohortcast.operators.encoding import (
     encode_wide,
     fit_encoding,
 )
-from cohortcast.operators.features import COVARIATES, LABEL, all_start_dates
+from cohortcast.operators.features import LABEL
 from cohortcast.operators.folds import contiguous_folds
 from cohortcast.operators.util import safe_ratio, with_scalars
+from cohortcast.plans.feature_store import stored_daily_features
 from cohortcast.session import table_root
-from cohortcast.sources.sinks import hadoop_fs, publish, read_published
-from cohortcast.sources.tables import read_inputs
+from cohortcast.sources.sinks import publish, read_published
 from cohortcast.spec import DEFAULT_SPEC, CohortSpec
 
 MODELS = ("rf", "lasso", "ridge")
@@ -46,8 +44,7 @@ class ForestSearch:
     """How the forest is tuned and refitted.
 
     Each of the 2,500 grid points is scored on every fold by a forest of
-    ``search_trees`` trees. Equal candidates are fitted once and every finished
-    score is stored, so a search that was stopped goes on where it was.
+    ``search_trees`` trees.
     """
 
     grid: tuple = field(default_factory=lambda: tuple(RF.study_grid()))
@@ -55,7 +52,6 @@ class ForestSearch:
     search_trees: int = 500
     refit_trees: int = 500
     seed: int = RF.SEED
-    parallelism: int = 16
 
     def key(self) -> str:
         text = repr((self.grid, self.folds, self.search_trees, self.seed))
@@ -73,9 +69,7 @@ class Study:
         self.spark = spark
         self.spec = spec
         self.search = search
-        self.pipeline = all_start_dates(read_inputs(spark, data_dir), spec)
-        table_root(spark)  # makes sure the checkpoint folder is known
-        self.daily = self.pipeline.daily().checkpoint(eager=True)
+        self.daily = stored_daily_features(spark, data_dir, spec)
 
     @cached_property
     def encoding(self) -> FeatureEncoding:
@@ -185,35 +179,8 @@ class Study:
         found = read_published(self.spark, table)
         if found is not None:
             return found
-        progress = f"{table}-scores"
-        fs, root = hadoop_fs(self.spark, progress)
-        finished = {}
-        if fs.exists(root):
-            stored = self.spark.read.option("recursiveFileLookup", True).schema("key string, score double")
-            finished = {r.key: r.score for r in stored.parquet(progress).collect()}
-
-        def store(key: str, score: float) -> None:
-            # A folder of its own for each score: concurrent writers would end each other's commits in a shared one.
-            row = self.spark.createDataFrame([(key, score)], "key string, score double").coalesce(1)
-            row.write.parquet(f"{progress}/{uuid.uuid4().hex}")
-
-        results = RF.grid_search(
-            self.fit_days.select("start_dt", "label", f"fold{self.search.folds}", *self.names),
-            self.names, list(COVARIATES), list(self.search.grid), f"fold{self.search.folds}",
-            self.search.search_trees, self.search.seed, self.search.parallelism, finished, store,
-        )
-        order = sorted(range(len(results)), key=lambda i: (-results[i][1], i))
-        rank = {i: r + 1 for r, i in enumerate(order)}
-        rows = [
-            (p.min_samples_split, float(p.max_features), float(p.min_samples_leaf), float(p.ccp_alpha),
-             float(s), rank[i])
-            for i, (p, s) in enumerate(results)
-        ]
-        df = self.spark.createDataFrame(
-            rows,
-            "min_samples_split int, max_features double, min_samples_leaf double, "
-            "ccp_alpha double, mean_r2 double, rank int",
-        )
+        df = RF.grid_search(
+            self.fit_days, self.names, list(self.search.grid), f"fold{self.search.folds}", self.search.search_trees, self.search.seed)
         publish(df, table)
         return read_published(self.spark, table)
 
@@ -223,10 +190,9 @@ class Study:
         p = RF.ForestParams(int(r["min_samples_split"]), r["max_features"], r["min_samples_leaf"], r["ccp_alpha"])
         return p, float(r["mean_r2"])
 
-    def forest_model(self, params: RF.ForestParams | None = None, trees: int | None = None,
-                     seed: int | None = None) -> PipelineModel:
-        """Forest fitted on all fit days; reused from the model store when present."""
-        return PipelineModel.load(self.forest_path(params, trees, seed))
+    def forest(self, params: RF.ForestParams | None = None, trees: int | None = None, seed: int | None = None) -> DataFrame:
+        """Nodes of the forest fitted on all fit days; by default the tuned one."""
+        return read_published(self.spark, self.forest_path(params, trees, seed))
 
     def forest_path(self, params: RF.ForestParams | None = None, trees: int | None = None,
                     seed: int | None = None) -> str:
@@ -236,26 +202,20 @@ class Study:
         seed = self.search.seed if seed is None else seed
         tag = hashlib.sha1(repr((params, trees, seed)).encode()).hexdigest()[:12]
         stored = f"{self._store('forest')}/{self.fingerprint}-{tag}"
-        found = read_published(self.spark, stored)
-        if found is not None:
-            return found.first()["model_path"]
-        model = RF.fit_forest(self.fit_days, self.names, list(COVARIATES), params, trees, seed)
-        # A fresh folder counts only once its record is published, so a stopped save is never read.
-        path = f"{stored}-{uuid.uuid4().hex}"
-        model.write().save(path)
-        publish(self.spark.createDataFrame([(path,)], "model_path string"), stored)
-        return path
-
-    def forest_predictions(self, model: PipelineModel, periods=("train", "validation")) -> DataFrame:
+        if read_published(self.spark, stored) is None:
+            publish(RF.fit_forest(self.fit_days, self.names, params, trees, seed), stored)
+        return stored
+
+    def forest_predictions(self, forest: DataFrame, periods=("train", "validation")) -> DataFrame:
         rows = self.wide.where(F.col("period").isin(*periods))
-        return model.transform(rows).select(
+        return RF.predict(rows, forest, self.names).select(
             "start_dt", "period", F.col("label").alias("actual"), "prediction"
         )
 
     @cached_property
     def comparison(self) -> DataFrame:
         """Every training and validation day with actual and all three predictions."""
-        rf = self.forest_predictions(self.forest_model()).select(
+        rf = self.forest_predictions(self.forest()).select(
             "start_dt", F.col("prediction").alias("rf_pred")
         )
         lin = self.linear_predictions.where(F.col("period").isin("train", "validation"))
@@ -352,13 +312,13 @@ def forest_fit(spark: SparkSession, data_dir: str, spec: CohortSpec = DEFAULT_SP
                params: RF.ForestParams = RF.ForestParams(), trees: int = 500, seed: int = RF.SEED) -> DataFrame:
     """In-sample predictions of a bootstrapped forest on the fit days."""
     s = Study(spark, data_dir, spec)
-    model = s.forest_model(params, trees, seed)
-    return model.transform(s.fit_days).select("start_dt", F.col("label").alias("actual"), "prediction")
+    fitted = RF.predict(s.fit_days, s.forest(params, trees, seed), s.names)
+    return fitted.select("start_dt", F.col("label").alias("actual"), "prediction")
 
 
 def forest_pruned_fit(spark: SparkSession, data_dir: str, spec: CohortSpec = DEFAULT_SPEC,
                       ccp_alpha: float | None = None) -> DataFrame:
-    """The tuned forest refitted with a minimum split gain standing in for pruning.
+    """The tuned forest refitted with cost-complexity pruning at a given alpha.
 
     ``ccp_alpha`` defaults to the smallest non-zero grid value. Returns
     training and validation predictions with the alpha used.
@@ -367,23 +327,27 @@ def forest_pruned_fit(spark: SparkSession, data_dir: str, spec: CohortSpec = DEF
     best, _ = s.best_forest_params
     alpha = float(np.linspace(0.0, 1.0, RF.CCP_ALPHA_COUNT)[1]) if ccp_alpha is None else ccp_alpha
     params = RF.ForestParams(best.min_samples_split, best.max_features, best.min_samples_leaf, alpha)
-    return s.forest_predictions(s.forest_model(params)).withColumn("ccp_alpha", F.lit(alpha))
+    return s.forest_predictions(s.forest(params)).withColumn("ccp_alpha", F.lit(alpha))
 
 
 def forest_refit_best(spark: SparkSession, data_dir: str, spec: CohortSpec = DEFAULT_SPEC) -> DataFrame:
     """The winning forest refitted on all fit days, predicting training and validation days."""
     s = Study(spark, data_dir, spec)
-    return s.forest_predictions(s.forest_model())
+    return s.forest_predictions(s.forest())
 
 
 def forest_feature_importance(spark: SparkSession, data_dir: str, spec: CohortSpec = DEFAULT_SPEC) -> DataFrame:
     """Impurity-based importance of each feature in the tuned forest, ranked."""
     s = Study(spark, data_dir, spec)
-    imp = s.forest_model().stages[-1].featureImportances.toArray()
-    rows = [(n, float(v)) for n, v in zip(s.names, imp)]
-    order = sorted(range(len(rows)), key=lambda i: (-rows[i][1], rows[i][0]))
-    ranked = [(rows[i][0], rows[i][1], r + 1) for r, i in enumerate(order)]
-    return spark.createDataFrame(ranked, "feature string, importance double, rank int")
+    gains = s.forest().where("tree >= 0 and feature is not null").groupBy("tree", "feature").agg(F.sum("loss_decrease").alias("gain"))
+    of_tree = Window.partitionBy("tree")
+    shares = gains.withColumn("share", safe_ratio(F.col("gain"), F.sum("gain").over(of_tree)))
+    summed = shares.groupBy("feature").agg(F.sum("share").alias("share"))
+    features = spark.createDataFrame([(n,) for n in s.names], "feature string").join(summed, "feature", "left")
+    total = with_scalars(features, summed.agg(F.sum("share").alias("total")))
+    importance = total.select("feature", F.coalesce(safe_ratio(F.col("share"), F.col("total")), F.lit(0.0)).alias("importance"))
+    rank = F.row_number().over(Window.orderBy(F.desc("importance"), "feature"))  # over the features
+    return importance.withColumn("rank", rank)
 
 
 def model_comparison(spark: SparkSession, data_dir: str, spec: CohortSpec = DEFAULT_SPEC) -> DataFrame:
@@ -423,7 +387,7 @@ def pruning_rmse_change(spark: SparkSession, data_dir: str, spec: CohortSpec = D
     best, _ = s.best_forest_params
     unpruned = RF.ForestParams(best.min_samples_split, best.max_features, best.min_samples_leaf, 0.0)
     rmses = []
-    for model in (s.forest_model(best), s.forest_model(unpruned)):
+    for model in (s.forest(best), s.forest(unpruned)):
         p = s.forest_predictions(model, ("validation",))
         rmses.append(p.agg(_rmse(F.col("prediction") - F.col("actual")).alias("r")))
     joined = with_scalars(rmses[0].withColumnRenamed("r", "pruned_rmse"),

@@ -14,13 +14,13 @@ baseline. Scoring-period actuals are not published with the predictions.
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortcast.functions import dates
 from cohortcast.operators.encoding import FeatureEncoding, encode_wide
 from cohortcast.operators.features import CohortPipeline
+from cohortcast.operators.forest import predict
 from cohortcast.plans.modelling import Study
 from cohortcast.session import dataset_table
 from cohortcast.sources.sinks import publish, read_published
@@ -30,8 +30,9 @@ from cohortcast.spec import DEFAULT_SPEC, CohortSpec
 PREDICTIONS = "counterfactual_predictions"
 
 
-def _score(model_path: str, wide: DataFrame) -> DataFrame:
-    return PipelineModel.load(model_path).transform(wide).select(
+def _score(model_path: str, wide: DataFrame, encoding: FeatureEncoding) -> DataFrame:
+    forest = read_published(wide.sparkSession, model_path)
+    return predict(wide, forest, encoding.names).select(
         F.col("start_dt").alias("sub_start_dt"),
         F.col("prediction").alias("activation_rate"),
         F.lit(model_path).alias("model_path"),
@@ -53,7 +54,7 @@ def counterfactual_predictions(spark: SparkSession, data_dir: str, spec: CohortS
     model_path = s.forest_path()
     publish(s.encoding.to_frame(spark), _encoding_table(model_path))
     scoring = encode_wide(s.daily.where(F.col("period") == "score"), s.encoding)
-    publish(_score(model_path, scoring), dataset_table(spark, data_dir, PREDICTIONS))
+    publish(_score(model_path, scoring, s.encoding), dataset_table(spark, data_dir, PREDICTIONS))
     return stored_baseline(spark, data_dir).drop("model_path")
 
 
@@ -70,7 +71,7 @@ def daily_counterfactual_increment(spark: SparkSession, data_dir: str, spec: Coh
     encoding = FeatureEncoding.from_frame(read_published(spark, _encoding_table(known["model_path"])))
     daily = CohortPipeline(read_inputs(spark, data_dir), spec, spec.score_start, None).daily()
     fresh = daily.join(stored.select(F.col("sub_start_dt").alias("start_dt")), "start_dt", "left_anti")
-    new_rows = _score(known["model_path"], encode_wide(fresh, encoding)).checkpoint(eager=True)
+    new_rows = _score(known["model_path"], encode_wide(fresh, encoding), encoding).checkpoint(eager=True)
     if not new_rows.isEmpty():
         publish(stored.unionByName(new_rows), dataset_table(spark, data_dir, PREDICTIONS))
     return stored_baseline(spark, data_dir).drop("model_path")

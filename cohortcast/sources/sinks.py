@@ -1,20 +1,18 @@
-"""Published tables: replace-on-success writes, versioned by run.
+"""Published tables: one current copy each, replaced in a single step.
 
-A publish writes the new rows into a fresh version folder below the table
-path. Spark's committer writes ``_SUCCESS`` only when every task has
-committed, and readers take the newest version that has it. A stopped or
-failed run therefore leaves the previous version whole and visible, and a
-rerun never appends to it.
+Tables that jobs publish hold a row for each day, grid point or model setting,
+so one file holds all of a table. A new copy is written beside the current one
+and then takes its name: readers of the table's folder find the old copy or the
+new one, never both and never a part. A stopped or failed run leaves the old.
 """
 
 from __future__ import annotations
 
-import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-VERSION_PREFIX = "version="
+CURRENT = "current.parquet"
 
 
 def hadoop_fs(spark: SparkSession, path: str):
@@ -23,41 +21,35 @@ def hadoop_fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def committed_versions(spark: SparkSession, table: str) -> list[str]:
-    """Version folders of a published table that finished writing, oldest first."""
-    fs, root = hadoop_fs(spark, table)
-    if not fs.exists(root):
-        return []
+def _take_name(spark: SparkSession, source, target) -> None:
+    """Rename a file to ``target``, replacing the one that has this name."""
     jvm = spark.sparkContext._jvm
-    out = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(VERSION_PREFIX):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                out.append(name)
-    return sorted(out)
-
-
-def latest_version_path(spark: SparkSession, table: str) -> str | None:
-    versions = committed_versions(spark, table)
-    return f"{table.rstrip('/')}/{versions[-1]}" if versions else None
-
-
-def publish(df: DataFrame, table: str, partition_by: tuple[str, ...] = ()) -> str:
-    """Write ``df`` as the new current version of ``table``; returns its folder."""
-    version = f"{VERSION_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    path = f"{table.rstrip('/')}/{version}"
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return path
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    # A local file system replaces on a plain rename; others refuse it and need to be told.
+    if not target.getFileSystem(conf).rename(source, target):
+        rename = jvm.org.apache.hadoop.fs.Options.Rename
+        options = spark.sparkContext._gateway.new_array(rename, 1)
+        options[0] = rename.OVERWRITE
+        jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.toUri(), conf).rename(source, target, options)
+
+
+def publish(df: DataFrame, table: str) -> str:
+    """Make ``df`` the one current copy of ``table``, a folder; returns the folder."""
+    spark = df.sparkSession
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fresh = f"{table.rstrip('/')}/_next-{uuid.uuid4().hex}"  # hidden from readers of the folder
+    df.repartition(1).write.parquet(fresh)
+    fs, folder = hadoop_fs(spark, fresh)
+    written = next(s.getPath() for s in fs.listStatus(folder) if s.getPath().getName().startswith("part-"))
+    _take_name(spark, written, path(table, CURRENT))
+    fs.delete(folder, True)
+    return table
 
 
 def read_published(spark: SparkSession, table: str) -> DataFrame | None:
-    """The current version of a published table, or ``None`` if none finished."""
-    path = latest_version_path(spark, table)
-    return None if path is None else spark.read.parquet(path)
+    """The current copy of a published table, or ``None`` before the first."""
+    fs, current = hadoop_fs(spark, f"{table.rstrip('/')}/{CURRENT}")
+    return spark.read.parquet(table) if fs.exists(current) else None
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: tuple[str, ...]) -> None:

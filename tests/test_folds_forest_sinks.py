@@ -3,6 +3,7 @@ import datetime as dt
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from cohortcast.operators import forest as RF
 from cohortcast.operators.encoding import FeatureEncoding, encode_long, fit_encoding
@@ -48,37 +49,103 @@ def planted(spark):
     return spark.createDataFrame(pdf)
 
 
+NAMES = ["pct_save_in_mo1", "noise"]
+
+
+def predicted(rows, forest):
+    return [r["prediction"] for r in RF.predict(rows, forest, NAMES).orderBy("start_dt").collect()]
+
+
 def test_forest_laws(planted):
-    feats, cov = ["pct_save_in_mo1", "noise"], ["pct_save_in_mo1"]
-    params = RF.ForestParams(2, 0.5, 0.02, 0.0)
-    m1 = RF.fit_forest(planted, feats, cov, params, trees=20)
-    m2 = RF.fit_forest(planted, feats, cov, params, trees=20)
-    p1 = [r["prediction"] for r in m1.transform(planted).orderBy("start_dt").collect()]
-    p2 = [r["prediction"] for r in m2.transform(planted).orderBy("start_dt").collect()]
-    assert p1 == p2
-    labels = [r["label"] for r in planted.collect()]
-    assert min(labels) - 1e-12 <= min(p1) and max(p1) <= max(labels) + 1e-12
-    assert RF.r2_on(m1, planted) > 0.9
-    stump = RF.fit_forest(planted, feats, cov, RF.ForestParams(2, 0.5, 0.02, 1.0), trees=20)
-    assert len({round(r["prediction"], 12) for r in stump.transform(planted).collect()}) == 1
-
-
-def test_grid_search_ranks_every_candidate(planted):
-    grid = [RF.ForestParams(2, 0.5, 0.02, 0.0), RF.ForestParams(4, 0.5, 0.02, 0.0), RF.ForestParams(2, 0.5, 0.02, 1.0)]
-    res = RF.grid_search(planted, ["pct_save_in_mo1", "noise"], ["pct_save_in_mo1"], grid, "fold5", trees=10)
-    assert len(res) == 3 and res[0][1] == res[1][1]
-    assert res[0][1] > res[2][1]
+    first = predicted(planted, RF.fit_forest(planted, NAMES, RF.ForestParams(2, 0.5, 0.02, 0.0), trees=20))
+    again = predicted(planted.repartition(3), RF.fit_forest(planted.repartition(3), NAMES, RF.ForestParams(2, 0.5, 0.02, 0.0), trees=20))
+    assert first == again
+    labels = np.array([r["label"] for r in planted.orderBy("start_dt").collect()])
+    assert labels.min() - 1e-12 <= min(first) and max(first) <= labels.max() + 1e-12
+    assert RF.r2(np.array(first), labels) > 0.9
+    stump = RF.fit_forest(planted, NAMES, RF.ForestParams(2, 0.5, 0.02, 1.0), trees=20)
+    assert len({round(p, 12) for p in predicted(planted, stump)}) == 1
+    with_null = planted.withColumn("noise", F.lit(None).cast("double"))
+    assert all(labels.min() <= p <= labels.max() for p in predicted(with_null, stump))
+
+
+def best_split(x, y, weight, leaf):
+    """The least squared error after one split, by trying every one."""
+    def error(rows):
+        return (weight[rows] * (y[rows] - np.average(y[rows], weights=weight[rows])) ** 2).sum()
+
+    found = [np.inf]
+    for f in range(x.shape[1]):
+        for cut in np.unique(x[:, f])[:-1]:
+            left = x[:, f] <= cut
+            if min(left.sum(), (~left).sum()) >= leaf:
+                found.append(error(left) + error(~left))
+    return min(found)
+
+
+def test_trees_split_and_prune_as_trying_everything_does():
+    rng = np.random.default_rng(3)
+    x, y = np.round(rng.random((40, 3)), 1), rng.random(40)
+    grown = RF.Trees(x, y, RF.Growth(features=3, leaf=4, split=8), 5, range(6))
+    for tree in range(6):
+        weight = RF.draws(5, tree, 40)
+        drawn = weight > 0
+        child = grown.below[tree]
+        assert np.isclose(40 * (grown.loss[child] + grown.loss[child + 1]), best_split(x[drawn], y[drawn], weight[drawn], 4))
+        assert np.isclose(grown.value[tree], np.average(y, weights=weight))
+
+    def subtrees(node):
+        """Squared error and leaves of every way to prune a branch."""
+        yield grown.loss[node], 1
+        if grown.below[node] >= 0:
+            right = list(subtrees(grown.below[node] + 1))
+            yield from ((a + c, b + d) for a, b in subtrees(grown.below[node]) for c, d in right)
+
+    def pruned(node, ends):
+        if ends[node]:
+            return grown.loss[node], 1
+        return tuple(map(sum, zip(pruned(grown.below[node], ends), pruned(grown.below[node] + 1, ends))))
+
+    for alpha in (0.0005, 0.002, 0.01):
+        ends = grown.leaves(alpha)
+        for tree in range(6):
+            error, leaves = pruned(tree, ends)
+            assert np.isclose(error + alpha * leaves, min(e + alpha * n for e, n in subtrees(tree)))
+
+
+def test_search_scores_as_forests_fitted_one_by_one(planted):
+    grid = [RF.ForestParams(s, f, 0.02, a) for s in (2, 4, 60) for f in (0.5, 1.0) for a in (0.0, 0.001, 0.2)]
+    found = RF.grid_search(planted, NAMES, grid, "fold5", trees=10).orderBy("rank").collect()
+    assert [r["rank"] for r in found] == list(range(1, len(grid) + 1))
+    order = [(-r["mean_r2"], grid.index(RF.ForestParams(r["min_samples_split"], r["max_features"], r["min_samples_leaf"], r["ccp_alpha"]))) for r in found]
+    assert order == sorted(order)
+    for score, i in order[::5]:
+        alone = []
+        for fold in range(5):
+            test = planted.where(f"fold5 = {fold}")
+            forest = RF.fit_forest(planted.where(f"fold5 != {fold}"), NAMES, grid[i], trees=10)
+            alone.append(RF.r2(np.array(predicted(test, forest)), np.array([r["label"] for r in test.orderBy("start_dt").collect()])))
+        assert np.isclose(-score, np.mean(alone))
 
 
 def test_study_grid_size():
     assert len(RF.study_grid()) == 2500
 
 
-def test_publish_replaces_and_keeps_last_complete(spark, tmp_path):
+def test_a_published_table_has_one_copy(spark, tmp_path):
     table = str(tmp_path / "t")
-    publish(spark.range(3), table)
-    publish(spark.range(5), table)
-    assert read_published(spark, table).count() == 5
+    assert read_published(spark, table) is None
+    for n in (3, 5, 0, 4):
+        publish(spark.range(n), table)
+        assert spark.read.parquet(table).count() == read_published(spark, table).count() == n
+
+    def fail(i):
+        raise ValueError(i)
+
+    with pytest.raises(Exception, match="ValueError"):
+        publish(spark.range(9).select(F.udf(fail)("id")), table)
+    publish(spark.read.parquet(table).where("id > 0"), table)
+    assert spark.read.parquet(table).count() == 3
 
 
 def test_missing_column_is_rejected(spark, tmp_path):
@@ -86,24 +153,3 @@ def test_missing_column_is_rejected(spark, tmp_path):
     spark.createDataFrame([(1, "iOS")], "subscriber_id long, platform string").write.parquet(str(path))
     with pytest.raises(InputSchemaError):
         read_input(spark, str(tmp_path), "plans")
-
-
-def test_merged_candidates_score_as_if_fitted_alone_and_searches_resume(planted):
-    names = ["pct_save_in_mo1", "noise"]
-    grid = [RF.ForestParams(2, f, 0.02, a) for f in (0.5, 1.0) for a in (0.0, 0.001, 0.05, 0.2)]
-    stored = {}
-    merged = RF.grid_search(planted, names, names[:1], grid, "fold5", 10, on_score=stored.__setitem__)
-    folds = [r[0] for r in planted.select("fold5").distinct().collect()]
-    assert len(stored) < len(grid) * len(folds)
-    for params, score in merged[::3]:
-        alone = []
-        for fold in folds:
-            train = planted.where(f"fold5 != {fold}")
-            model = RF.fit_forest(train, names, names[:1], params, trees=10)
-            alone.append(RF.r2_on(model, planted.where(f"fold5 = {fold}")))
-        assert abs(score - sum(alone) / len(alone)) < 1e-9
-
-    def fitted_again(key, score):
-        raise AssertionError(key)
-
-    assert RF.grid_search(planted, names, names[:1], grid, "fold5", 10, finished=stored, on_score=fitted_again) == merged

@@ -1,12 +1,14 @@
 """Stored tables follow inputs that grow between runs, and the published baseline only gains dates."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from cohortcast.operators.forest import ForestParams
 from cohortcast.plans import cohort_jobs, input_reports, maintenance, modelling, publishing, streaming_jobs
 from cohortcast.session import dataset_table
-from cohortcast.sources.sinks import committed_versions, publish
+from cohortcast.sources.sinks import publish
 from tests.conftest import data_root
 
 
@@ -65,15 +67,13 @@ def test_increment_adds_only_missing_dates(spark, monkeypatch):
     last = stored.agg(F.max("sub_start_dt")).first()[0]
     publish(stored.where(F.col("sub_start_dt") < F.lit(last)), table)
     assert _rows(publishing.daily_counterfactual_increment(spark, folder)) == full
-    versions = committed_versions(spark, table)
+    written = [f.stat().st_mtime_ns for f in Path(table).glob("*.parquet")]
     assert _rows(publishing.daily_counterfactual_increment(spark, folder)) == full
     assert publishing.counterfactual_lift(spark, folder).count() == len(full)
-    assert committed_versions(spark, table) == versions
+    assert [f.stat().st_mtime_ns for f in Path(table).glob("*.parquet")] == written
 
 
-def test_split_size_that_cannot_be_kept_is_refused(spark):
-    with pytest.raises(ValueError, match="min_samples_split"):
-        modelling.forest_fit(spark, f"{data_root()}/sf0.001", params=ForestParams(20, 0.5, 3), trees=5)
+def test_forest_fit_stays_within_labels(spark):
     rows = modelling.forest_fit(spark, f"{data_root()}/sf0.001", params=ForestParams(6, 0.5, 3), trees=5, seed=1).collect()
     labels = [r.actual for r in rows]
     assert rows and all(min(labels) <= r.prediction <= max(labels) for r in rows)
