@@ -28,12 +28,13 @@ from cohortcast.operators.encoding import (
     encode_wide,
     fit_encoding,
 )
-from cohortcast.operators.features import LABEL
+from cohortcast.operators.features import LABEL, period_pipeline
 from cohortcast.operators.folds import contiguous_folds
 from cohortcast.operators.util import safe_ratio, with_scalars
 from cohortcast.plans.feature_store import stored_daily_features
 from cohortcast.session import table_root
 from cohortcast.sources.sinks import publish, read_published
+from cohortcast.sources.tables import read_inputs
 from cohortcast.spec import DEFAULT_SPEC, CohortSpec
 
 MODELS = ("rf", "lasso", "ridge")
@@ -67,10 +68,15 @@ class Study:
     def __init__(self, spark: SparkSession, data_dir: str, spec: CohortSpec = DEFAULT_SPEC,
                  search: ForestSearch = DEFAULT_SEARCH):
         self.spark = spark
+        self.data_dir = data_dir
         self.spec = spec
         self.search = search
         self.daily = stored_daily_features(spark, data_dir, spec)
 
+    def activation(self, period: str) -> DataFrame:
+        """Members of a period's cohorts with their activation."""
+        return period_pipeline(read_inputs(self.spark, self.data_dir), self.spec, period).activation
+
     @cached_property
     def encoding(self) -> FeatureEncoding:
         return fit_encoding(self.daily)

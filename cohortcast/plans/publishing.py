@@ -48,6 +48,18 @@ def stored_baseline(spark: SparkSession, data_dir: str) -> DataFrame | None:
     return read_published(spark, dataset_table(spark, data_dir, PREDICTIONS))
 
 
+def published_baseline(spark: SparkSession, data_dir: str, spec: CohortSpec) -> DataFrame:
+    """The published predictions as they are; only if there are none yet, they are made first."""
+    if stored_baseline(spark, data_dir) is None:
+        counterfactual_predictions(spark, data_dir, spec)
+    return stored_baseline(spark, data_dir)
+
+
+def stored_encoding(spark: SparkSession, model_path: str) -> FeatureEncoding:
+    """The encoding that a published forest was fitted with."""
+    return FeatureEncoding.from_frame(read_published(spark, _encoding_table(model_path)))
+
+
 def counterfactual_predictions(spark: SparkSession, data_dir: str, spec: CohortSpec = DEFAULT_SPEC) -> DataFrame:
     """Publish the tuned forest's predicted activation for every scoring-period start date."""
     s = Study(spark, data_dir, spec)
@@ -68,7 +80,7 @@ def daily_counterfactual_increment(spark: SparkSession, data_dir: str, spec: Coh
     known = stored.first() if stored is not None else None
     if known is None:
         return counterfactual_predictions(spark, data_dir, spec)
-    encoding = FeatureEncoding.from_frame(read_published(spark, _encoding_table(known["model_path"])))
+    encoding = stored_encoding(spark, known["model_path"])
     daily = CohortPipeline(read_inputs(spark, data_dir), spec, spec.score_start, None).daily()
     fresh = daily.join(stored.select(F.col("sub_start_dt").alias("start_dt")), "start_dt", "left_anti")
     new_rows = _score(known["model_path"], encode_wide(fresh, encoding), encoding).checkpoint(eager=True)
@@ -82,9 +94,7 @@ def counterfactual_lift(spark: SparkSession, data_dir: str, spec: CohortSpec = D
 
     Reads the published baseline and leaves it as it is; only if there is none yet, one is published first.
     """
-    preds = stored_baseline(spark, data_dir)
-    if preds is None:
-        preds = counterfactual_predictions(spark, data_dir, spec)
+    preds = published_baseline(spark, data_dir, spec)
     p = CohortPipeline(read_inputs(spark, data_dir), spec, spec.score_start, None)
     counts = p.activation.groupBy("start_dt").agg(
         F.count(F.lit(1)).alias("members"), F.avg(F.col("activated").cast("double")).alias("actual")

@@ -2,15 +2,16 @@
 
 import pytest
 
-from cohortcast.plans import cohort_jobs, feature_reports, input_reports, sql
+from cohortcast.plans import cohort_jobs, feature_reports, input_reports, member_studies, sql
 from tests.conftest import data_root
 from tests.oracle import assert_same_rows
 
-MODULES = (cohort_jobs, feature_reports, input_reports)
+MODULES = (cohort_jobs, feature_reports, input_reports, member_studies)
 CORE = [
     "daily_cohort_features", "member_activation", "member_active_weeks", "window_page_views",
     "member_day28_behaviour", "subscriber_cohort", "member_week_flags", "activation_funnel",
-    "cohort_date_gaps", "missing_day28_snapshots",
+    "cohort_date_gaps", "missing_day28_snapshots", "retention_after_activation", "first_week_page_activation",
+    "matched_control_rates", "activation_change_drivers", "activation_definition_check",
 ]
 
 
