@@ -66,11 +66,11 @@ class Study:
     """Everything the model jobs share for one run over one set of inputs."""
 
     def __init__(self, spark: SparkSession, data_dir: str, spec: CohortSpec = DEFAULT_SPEC,
-                 search: ForestSearch = DEFAULT_SEARCH):
+                 search: ForestSearch | None = None):
         self.spark = spark
         self.data_dir = data_dir
         self.spec = spec
-        self.search = search
+        self.search = search or DEFAULT_SEARCH
         self.daily = stored_daily_features(spark, data_dir, spec)
 
     def activation(self, period: str) -> DataFrame:
@@ -150,7 +150,13 @@ class Study:
         return float(search.where("chosen").first()["alpha"])
 
     def coefficients(self, model: str) -> DataFrame:
-        """(feature, alpha, weight) on all fit days at the chosen penalty."""
+        """(feature, alpha, weight) on all fit days at the chosen penalty; searched and fitted once, then kept."""
+        stored = f"{self._store(model)}/{self.fingerprint}"
+        if read_published(self.spark, stored) is None:
+            publish(self._fitted_coefficients(model), stored)
+        return read_published(self.spark, stored)
+
+    def _fitted_coefficients(self, model: str) -> DataFrame:
         alpha = self.chosen_alpha(model)
         grid = L.alpha_grid()
         # The lasso is solved along the same warm-started path as the search.
