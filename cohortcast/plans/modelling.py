@@ -151,7 +151,8 @@ class Study:
 
     def coefficients(self, model: str) -> DataFrame:
         """(feature, alpha, weight) on all fit days at the chosen penalty; searched and fitted once, then kept."""
-        stored = f"{self._store(model)}/{self.fingerprint}"
+        penalties = hashlib.sha1(L.alpha_grid().tobytes()).hexdigest()[:12]
+        stored = f"{self._store(model)}/{self.fingerprint}-{penalties}"
         if read_published(self.spark, stored) is None:
             publish(self._fitted_coefficients(model), stored)
         return read_published(self.spark, stored)

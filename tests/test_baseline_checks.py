@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortcast.operators import forest as RF
+from cohortcast.operators import linear
 from cohortcast.plans import baseline_checks, cohort_jobs, donor_pool, early_activation, modelling, publishing, sql, study_run
 from tests.conftest import data_root
 from tests.oracle import duck_rows
@@ -19,6 +20,7 @@ from tests.oracle import duck_rows
 def small_search(monkeypatch):
     grid = (RF.ForestParams(2, 0.5, 0.02, 0.0), RF.ForestParams(2, 0.5, 0.03, 0.0))
     monkeypatch.setattr(modelling, "DEFAULT_SEARCH", modelling.ForestSearch(grid=grid, search_trees=10, refit_trees=40))
+    monkeypatch.setattr(linear, "alpha_grid", lambda: np.geomspace(10, 0.0001, 20))
 
 
 @pytest.fixture(scope="module")
