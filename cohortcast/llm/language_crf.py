@@ -29,7 +29,9 @@ from cohortcast.llm.worker_memory import remembered
 
 #: Letters of a word; a longer run of letters is cut into several words.
 LONGEST_WORD = 25
-LETTERS = re.compile(rf"[^\W\d_]{{1,{LONGEST_WORD}}}")
+#: Fractions, superscripts and the like: word characters to a pattern, but no letters.
+NUMERALS = "".join(c for c in map(chr, range(1 << 17)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
+LETTERS = re.compile(rf"[^\W\d_{NUMERALS}]{{1,{LONGEST_WORD}}}")
 BUCKETS = 1 << 18
 #: The word, six affixes and a trigram around each letter.
 FEATURES = 7 + LONGEST_WORD
@@ -223,8 +225,8 @@ def label_languages(docs: DataFrame, model: Model, text: str = "text") -> DataFr
 
     kept = [F.col(f"`{c}`") for c in docs.columns if c not in ("lang_pred", "score")]
     label = label.asNondeterministic()  # else a filter on the verdict would label twice
-    labelled = docs.select(*kept, label(F.col(text).cast("string")).alias("_label"))
-    return labelled.select(*kept, "_label.lang_pred", "_label.score")
+    labelled = docs.select(F.struct(*kept).alias("document"), label(F.col(text).cast("string")).alias("label"))
+    return labelled.select("document.*", "label.lang_pred", "label.score")
 
 
 def _verdicts(labeller: Labeller, texts: list[str]) -> pd.DataFrame:

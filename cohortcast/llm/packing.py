@@ -19,10 +19,12 @@ from collections.abc import Iterator
 from zlib import crc32
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from cohortcast.llm.piece_encoding import PieceEncoder, pack_ids
 from cohortcast.llm.worker_memory import Remembering, remembered
@@ -98,6 +100,42 @@ class TextEncoder:
         return b"".join(map(self.known.__getitem__, text.split())) + self.end
 
 
+def token_counter(spark: SparkSession, tokenizer_path: str, pieces_kept: int = PIECES_KEPT):
+    """A function of a text column that gives its number of tokens, without an end id; see pack_documents for the tokenizer."""
+    with open(tokenizer_path, encoding="utf-8") as f:
+        shared = spark.sparkContext.broadcast(f.read())
+
+    def counting() -> tuple[PieceEncoder, Remembering]:
+        pieces = PieceEncoder(shared.value)
+        return pieces, Remembering(lambda piece: len(pieces.encode(piece)) // 4, pieces_kept)
+
+    @F.pandas_udf("long")
+    def n_tokens(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        pieces, lengths = remembered(("lengths", shared.value), counting)
+        count = lambda text: len(pieces.encode_whole(text)) // 4 if pieces.stands_alone(text) else sum(map(lengths.__getitem__, text.split()))
+        for texts in batches:
+            yield pd.Series([count(t or "") for t in texts], dtype="int64")
+
+    return n_tokens
+
+
+def text_cutter(spark: SparkSession, tokenizer_path: str):
+    """A function of a text and a number that gives the text up to the end of so many of its tokens."""
+    with open(tokenizer_path, encoding="utf-8") as f:
+        shared = spark.sparkContext.broadcast(f.read())
+
+    @F.pandas_udf("string")
+    def cut(texts: pd.Series, tokens: pd.Series) -> pd.Series:
+        given = texts.notna()
+        if not given.any():
+            return pd.Series([None] * len(texts), dtype=object)
+        tokenizer = Tokenizer.from_str(shared.value)
+        ends = lambda text, n: tokenizer.encode(text, add_special_tokens=False).offsets[int(n) - 1][1]
+        return pd.Series([t[: ends(t, n)] if known else None for t, n, known in zip(texts, tokens, given)], dtype=object)
+
+    return cut
+
+
 def pack_documents(docs: DataFrame, tokenizer_path: str, size: int = 2048, end_id: int = 1,
                    pieces_kept: int = PIECES_KEPT) -> DataFrame:
     """One row per piece of a document: where it starts, and where it lies in which sequence.

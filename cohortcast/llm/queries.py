@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import os
+import secrets
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortcast.llm import block_naming, chosen_path_join, language_crf, lexical_search, mixture, packing, projection_forest, secret_scan, surrogates, token_counts
 
+from cohortcast.session import checkpoint_root
+from cohortcast.sources.sinks import publish, read_published
+
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -64,24 +68,32 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def documents_with_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents with personal data replaced under the key in SURROGATE_KEY."""
-    key = os.environ.get("SURROGATE_KEY", "set SURROGATE_KEY to a secret of your own")
+    """Documents with personal data replaced under the key in SURROGATE_KEY, or else one drawn once and kept."""
+    key = os.environ.get("SURROGATE_KEY") or kept_key(spark)
     return surrogates.replace_personal_data(table(spark, data_dir, "documents"), key)
 
 
+def kept_key(spark: SparkSession) -> str:
+    """A random key below the checkpoint folder, so that all runs there give the same surrogates and nobody else can."""
+    stored = f"{checkpoint_root(spark)}/surrogate-key"
+    if read_published(spark, stored) is None:
+        publish(spark.createDataFrame([(secrets.token_hex(32),)], "key string"), stored)
+    return read_published(spark, stored).first().key
+
+
 def with_domain(docs: DataFrame) -> DataFrame:
     """The domain of a source is the family that its name begins with, e.g. ``web`` of ``web12``."""
     return docs.withColumn("domain", F.regexp_extract(F.coalesce("source", F.lit("")), r"^\D*", 0))
 
 
-def word_count(text: str = "text"):
-    """White-space-separated words, a stand-in for tokens that needs no tokenizer."""
-    return F.regexp_count(F.coalesce(F.col(text), F.lit("")), F.lit(r"\S+"))
+def mixing_tokens(spark: SparkSession, text: str = "text") -> Column:
+    """The tokens that a document takes up in training sequences, by which budgets are counted."""
+    return packing.token_counter(spark, tokenizer("word_bpe_49k.json"))(F.col(text))
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents to read in which epoch so that small domains, languages and sources count for more."""
-    return mixture.mix_documents(with_domain(table(spark, data_dir, "documents")), word_count())
+    return mixture.mix_documents(with_domain(table(spark, data_dir, "documents")), mixing_tokens(spark))
 
 
 def documents_for_items(spark: SparkSession, data_dir: str) -> DataFrame:

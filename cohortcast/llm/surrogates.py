@@ -33,9 +33,9 @@ from pyspark.sql import functions as F
 
 from cohortcast.session import checkpoint_root
 
-#: Titles that tell a gender, and titles that do not.
-MALE = ("Mr", "Herr", "Monsieur", "Señor", "господин", "κύριος")
-FEMALE = ("Mrs", "Ms", "Miss", "Frau", "Madame", "Señora", "госпожа", "κυρία")
+#: Titles that tell a gender, and titles that do not, as patterns; a point after them may follow.
+MALE = ("Mr", "Herr", "Monsieur", r"M\.", "Señor", "Sr", "господин", "κύριος")
+FEMALE = ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Mlle", "Señora", "Sra", "Srta", "госпожа", "κυρία")
 NEUTRAL = ("Dr", "Prof")
 
 OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"

@@ -38,6 +38,18 @@ def _header(headers: Column, name: str) -> Column:
     return F.element_at(headers, name)
 
 
+def _lower_names(headers: Column) -> Column:
+    """Headers by lower-case name. Values under names that differ only in case are listed, equal ones once."""
+    entries = F.map_entries(F.coalesce(headers, F.create_map().cast("map<string,string>")))
+    names = F.array_distinct(F.transform(entries, lambda e: F.lower(e["key"])))
+
+    def value(name: Column) -> Column:
+        own = F.array_distinct(F.transform(F.filter(entries, lambda e: F.lower(e["key"]) == name), lambda e: e["value"]))
+        return F.when(F.size(own) == 1, own[0]).otherwise(F.array_join(own, ", "))
+
+    return F.map_from_arrays(names, F.transform(names, value))
+
+
 def _etag(headers: Column) -> Column:
     """Entity tag for weak comparison, as a 304 allows."""
     return F.regexp_replace(_header(headers, "etag"), r"^\s*W/", "")
@@ -61,9 +73,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     record_id counts. A revisit without a URL or time is missing; repeated
     rows are resolved one by one. Other columns are ignored.
     """
-    names = F.transform_keys(F.coalesce("headers", F.create_map().cast("map<string,string>")), lambda k, v: F.lower(k))
     rows = records.select(
-        "record_id", canonical_url(F.col("url")).alias("url"), "captured_at", "record_type", "status", names.alias("headers"))
+        "record_id", canonical_url(F.col("url")).alias("url"), "captured_at", "record_type", "status", _lower_names(F.col("headers")).alias("headers"))
     revisits = F.col("record_type") == "revisit"
     full = (F.col("record_type") == "response") & (F.col("status") == 200)
     placed = F.col("url").isNotNull() & F.col("captured_at").isNotNull()
