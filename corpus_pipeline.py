@@ -28,9 +28,10 @@ def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     model = language_crf.fit(language_crf.training_texts(docs))
     if not model.languages:
         return docs
-    labelled = language_crf.label_languages(docs, model)
+    labelled = language_crf.label_languages(docs.select(F.struct("*").alias("document"), "text"), model)
     kept = labelled.where((F.col("lang_pred") != language_crf.UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE))
-    return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    lang = F.coalesce("document.lang", "lang_pred").alias("lang")
+    return kept.select(*[lang if c == "lang" else F.col(f"document.`{c}`") for c in docs.columns])
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,12 +49,22 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Select documents by the sources' budgets; one read in several epochs is there as often.
 
-    Ids may be null or stand for several texts, so rows are told apart by all they hold.
+    The document at which a source's budget ends is cut there. Ids may be null
+    or stand for several texts, so rows are told apart by all they hold.
     """
-    row = F.concat_ws("-", F.xxhash64(*docs.columns), F.xxhash64(F.lit(1), *docs.columns))
-    keyed = docs.withColumn("_row", row)
-    chosen = mixture.mix_documents(queries.with_domain(keyed), queries.word_count(), id_column="_row")
-    return keyed.join(chosen.select("_row", "epoch").distinct(), "_row").select(*docs.columns)
+    row = F.concat_ws("-", F.xxhash64(*docs.columns), F.xxhash64(F.lit(1), *docs.columns)).alias("row")
+    sized = queries.with_domain(docs.select(row, "lang", "source", "text"))
+    chosen = mixture.mix_documents(sized, queries.mixing_tokens(spark), id_column="row")
+    reads = chosen.groupBy("row", "epoch").agg(F.min("taken").alias("taken"), F.max("tokens").alias("tokens"))
+    read = docs.select(row, F.struct("*").alias("document")).join(reads, "row")
+    cut = packing.text_cutter(spark, queries.tokenizer("word_bpe_49k.json"))
+    over = F.when(F.col("taken") < F.col("tokens"), F.col("document.text"))
+    read = read.select("document", cut(over, F.col("taken")).alias("cut"))
+    own = {c: F.col(f"document.`{c}`") for c in docs.columns}
+    own["text"] = F.coalesce("cut", "document.text").alias("text")
+    if "n_chars" in own:
+        own["n_chars"] = F.coalesce(F.length("cut").cast(docs.schema["n_chars"].dataType), "document.n_chars").alias("n_chars")
+    return read.select(*own.values())
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,8 +73,8 @@ def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def _with_ids(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    ids = kept.select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(ids, F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
+    ids = kept.select(F.col("doc_id").alias("kept_id")).distinct()
+    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["kept_id"]), "left_semi")
 
 
 STAGES = [
