@@ -99,22 +99,27 @@ class TextEncoder:
             return self.pieces.encode_whole(text) + self.end
         return b"".join(map(self.known.__getitem__, text.split())) + self.end
 
+    def count(self, text: str | None) -> int:
+        """Tokens of a text without the end id."""
+        text = text or ""
+        if self.pieces.stands_alone(text):
+            return len(self.pieces.encode_whole(text)) // 4
+        return sum(map(len, map(self.known.__getitem__, text.split()))) // 4
+
 
-def token_counter(spark: SparkSession, tokenizer_path: str, pieces_kept: int = PIECES_KEPT):
-    """A function of a text column that gives its number of tokens, without an end id; see pack_documents for the tokenizer."""
+def token_counter(spark: SparkSession, tokenizer_path: str, end_id: int = 1):
+    """A function of a text column that gives its number of tokens, without the end id; see pack_documents for the tokenizer.
+
+    What a worker learns here it still knows when it packs with the same tokenizer.
+    """
     with open(tokenizer_path, encoding="utf-8") as f:
         shared = spark.sparkContext.broadcast(f.read())
 
-    def counting() -> tuple[PieceEncoder, Remembering]:
-        pieces = PieceEncoder(shared.value)
-        return pieces, Remembering(lambda piece: len(pieces.encode(piece)) // 4, pieces_kept)
-
     @F.pandas_udf("long")
     def n_tokens(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        pieces, lengths = remembered(("lengths", shared.value), counting)
-        count = lambda text: len(pieces.encode_whole(text)) // 4 if pieces.stands_alone(text) else sum(map(lengths.__getitem__, text.split()))
+        encoder = remembered((shared.value, end_id), lambda: TextEncoder(shared.value, end_id))
         for texts in batches:
-            yield pd.Series([count(t or "") for t in texts], dtype="int64")
+            yield pd.Series([encoder.count(t) for t in texts], dtype="int64")
 
     return n_tokens
 
