@@ -29,9 +29,11 @@ from cohortcast.llm.worker_memory import remembered
 
 #: Letters of a word; a longer run of letters is cut into several words.
 LONGEST_WORD = 25
-#: Fractions, superscripts and the like: word characters to a pattern, but no letters.
-NUMERALS = "".join(c for c in map(chr, range(1 << 17)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
+#: Fractions, superscripts and the like: word characters to a pattern, but no letters. Those beyond the basic plane
+#: would each be compared with every character, so they are looked for only in texts that go beyond it.
+NUMERALS = "".join(c for c in map(chr, range(1 << 16)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
 LETTERS = re.compile(rf"[^\W\d_{NUMERALS}]{{1,{LONGEST_WORD}}}")
+BEYOND = re.compile("[\U00010000-\U0010ffff]")
 BUCKETS = 1 << 18
 #: The word, six affixes and a trigram around each letter.
 FEATURES = 7 + LONGEST_WORD
@@ -66,6 +68,13 @@ class Model:
         return crc32(self.weights.tobytes())
 
 
+def letter_runs(text: str) -> list[str]:
+    """The words of a text, which are runs of letters."""
+    if BEYOND.search(text):
+        text = BEYOND.sub(lambda c: c[0] if c[0].isalpha() else " ", text)
+    return LETTERS.findall(text)
+
+
 def word_features(word: str) -> list[int]:
     """Buckets of the word, its affixes and all its letter trigrams; at most FEATURES, 0 is never used."""
     w = f"^{word.lower()}$"
@@ -119,7 +128,7 @@ def fit(texts: list[tuple[str, str]], training: Training = Training()) -> Model:
     rng = np.random.default_rng(training.seed)
     stretches = []
     for lang, text in sorted(texts):
-        words = LETTERS.findall(text)
+        words = letter_runs(text)
         while words:
             n = int(rng.integers(4, 2 * training.sequence))
             stretches.append((languages.index(lang), words[:n]))
@@ -177,7 +186,7 @@ class Labeller:
 
     def label(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Mean probability of each language over the words of each text, and the number of words."""
-        words = [LETTERS.findall(text) for text in texts]
+        words = [letter_runs(text) for text in texts]
         if len(self.row) > WORDS_KEPT:
             self._forget()
         if new := set().union(*words).difference(self.row):
