@@ -42,7 +42,7 @@ FEATURE_STEP = 1 / 16
 UNDETERMINED = "und"
 WORDS_KEPT = 600_000
 #: Length of the texts that one task labels together, apart from a single longer text.
-CHARACTERS_AT_ONCE = 1_000_000
+CHARACTERS_AT_ONCE = 2_000_000
 
 
 @dataclass(frozen=True)
