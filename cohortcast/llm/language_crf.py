@@ -67,6 +67,10 @@ class Model:
     def key(self) -> int:
         return crc32(self.weights.tobytes())
 
+    def seen(self) -> np.ndarray:
+        """Buckets that training has moved, which are those of its features."""
+        return self.weights.any(1)
+
 
 def letter_runs(text: str) -> list[str]:
     """The words of a text, which are runs of letters."""
@@ -174,18 +178,26 @@ class Labeller:
 
     def __init__(self, model: Model):
         self.model = model
+        self.seen = model.seen()
         self._forget()
 
     def _forget(self) -> None:
         self.row: dict[str, int] = {}
         self.scores = np.zeros((0, len(self.model.languages)), np.float32)
+        self.known = np.zeros(0, np.float32)
 
     def _learn(self, words: list[str]) -> None:
         self.row.update(zip(words, range(len(self.scores), len(self.scores) + len(words))))
-        self.scores = np.concatenate([self.scores, self.model.weights[feature_rows(words)].sum(1)])
+        features = feature_rows(words)
+        self.scores = np.concatenate([self.scores, self.model.weights[features].sum(1)])
+        self.known = np.concatenate([self.known, self.seen[features].sum(1, dtype=np.float32) / (features > 0).sum(1)])
+
+    def label(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Mean probability of each language over the words of each text, the number of words, and how familiar they are.
 
-    def label(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Mean probability of each language over the words of each text, and the number of words."""
+        Familiar is the mean share of a word's features that training has
+        seen. Unseen ones share a seen one's bucket by chance, which is taken off.
+        """
         words = [letter_runs(text) for text in texts]
         if len(self.row) > WORDS_KEPT:
             self._forget()
@@ -194,14 +206,16 @@ class Labeller:
         find = self.row.__getitem__
         rows = [np.fromiter(map(find, w), np.int64, len(w)) for w in words]
         lengths = np.array([len(r) for r in rows])
-        mean = np.zeros((len(texts), self.scores.shape[1]))
+        mean, familiar = np.zeros((len(texts), self.scores.shape[1])), np.zeros(len(texts))
         worded = np.flatnonzero(lengths)
         if len(worded):
-            _, forward, backward = forward_backward(
-                self.scores[np.concatenate(rows)], self.model.transitions, lengths[worded])
+            rows = np.concatenate(rows)
+            _, forward, backward = forward_backward(self.scores[rows], self.model.transitions, lengths[worded])
             starts = lengths[worded].cumsum() - lengths[worded]
             mean[worded] = np.add.reduceat(marginals(forward, backward), starts) / lengths[worded, None]
-        return mean, lengths
+            chance = self.seen.mean()
+            familiar[worded] = (np.add.reduceat(self.known[rows], starts, dtype=float) / lengths[worded] - chance) / (1 - chance)
+        return mean, lengths, familiar.clip(0, 1)
 
 
 def training_texts(labelled: DataFrame, training: Training = Training()) -> list[tuple[str, str]]:
@@ -214,15 +228,18 @@ def training_texts(labelled: DataFrame, training: Training = Training()) -> list
 
 
 def label_languages(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
-    """``docs`` with lang_pred and score, the mean probability of that language over the text's words.
+    """``docs`` with lang_pred, score (the mean probability of that language over the text's words) and familiar.
 
-    A text that is null or has no letters is undetermined with score 0, and so
-    is every text if the model has seen no language. Rows are labelled one by
+    ``familiar`` (0 to 1) tells how far the words are made of what the model
+    has seen in training. It is low for a language without labels, which still
+    gets the label that suits it best. A text that is null or has no letters is
+    undetermined with both 0, and so is every text if the model has seen no
+    language. Rows are labelled one by
     one; existing columns of these names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang_pred string, score double")
+    @F.pandas_udf("lang_pred string, score double, familiar double")
     def label(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         labeller = remembered(("labeller", shared.value.key), lambda: Labeller(shared.value))
         for texts in batches:
@@ -230,28 +247,29 @@ def label_languages(docs: DataFrame, model: Model, text: str = "text") -> DataFr
             groups = np.cumsum([len(t) for t in texts]) // CHARACTERS_AT_ONCE
             cuts = [0, *(np.flatnonzero(np.diff(groups)) + 1).tolist(), len(texts)]
             parts = [_verdicts(labeller, texts[lo:hi]) for lo, hi in zip(cuts, cuts[1:]) if lo < hi]
-            yield pd.concat(parts) if parts else pd.DataFrame({"lang_pred": [], "score": []})
+            yield pd.concat(parts) if parts else pd.DataFrame({"lang_pred": [], "score": [], "familiar": []})
 
-    kept = [F.col(f"`{c}`") for c in docs.columns if c not in ("lang_pred", "score")]
+    kept = [F.col(f"`{c}`") for c in docs.columns if c not in ("lang_pred", "score", "familiar")]
     label = label.asNondeterministic()  # else a filter on the verdict would label twice
     labelled = docs.select(F.struct(*kept).alias("document"), label(F.col(text).cast("string")).alias("label"))
-    return labelled.select("document.*", "label.lang_pred", "label.score")
+    return labelled.select("document.*", "label.*")
 
 
 def _verdicts(labeller: Labeller, texts: list[str]) -> pd.DataFrame:
     languages = labeller.model.languages
     if not languages:
-        return pd.DataFrame({"lang_pred": [UNDETERMINED] * len(texts), "score": 0.0})
-    mean, words = labeller.label(texts)
+        return pd.DataFrame({"lang_pred": [UNDETERMINED] * len(texts), "score": 0.0, "familiar": 0.0})
+    mean, words, familiar = labeller.label(texts)
     best = np.where(words > 0, mean.argmax(1), len(languages))
-    return pd.DataFrame({"lang_pred": np.array([*languages, UNDETERMINED], object)[best], "score": mean.max(1).clip(0, 1)})
+    named = np.array([*languages, UNDETERMINED], object)[best]
+    return pd.DataFrame({"lang_pred": named, "score": mean.max(1).clip(0, 1), "familiar": familiar})
 
 
 def identify_languages(docs: DataFrame, training: Training = Training()) -> DataFrame:
     """Fit on the labelled part of ``docs`` (doc_id, text, lang) and label every row.
 
     A fixed quarter of the ids is held out of training, to measure accuracy on.
-    Returns doc_id, held_out, lang_pred and score; see label_languages.
+    Returns doc_id, held_out, lang_pred, score and familiar; see label_languages.
     """
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
     docs = docs.select("doc_id", held_out.alias("held_out"), F.col("text").cast("string"), "lang")

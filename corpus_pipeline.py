@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from cohortcast.llm import block_naming, chosen_path_join, language_crf, mixture, packing, queries
 from cohortcast.session import checkpoint_root
 
-#: Mean word probability below which a text is in no language that the labels know.
-LEAST_LANGUAGE_SCORE = 0.3
+#: How familiar a text's words must be for it to be in a language that the labels know.
+LEAST_FAMILIAR = 0.5
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,7 +29,7 @@ def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     if not model.languages:
         return docs
     labelled = language_crf.label_languages(docs.select(F.struct("*").alias("document"), "text"), model)
-    kept = labelled.where((F.col("lang_pred") != language_crf.UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE))
+    kept = labelled.where((F.col("lang_pred") != language_crf.UNDETERMINED) & (F.col("familiar") >= LEAST_FAMILIAR))
     lang = F.coalesce("document.lang", "lang_pred").alias("lang")
     return kept.select(*[lang if c == "lang" else F.col(f"document.`{c}`") for c in docs.columns])
 

@@ -31,7 +31,7 @@ def rows():
         return " ".join(words[(i * k + k * k) % len(words)] + ("" if k % 3 else f" n{chr(97 + i % 26)}{chr(97 + k % 26)}") for k in range(40 + i))
 
     own = [(i, text(lang := "de" if i % 3 else "en", i), lang, f"web{i % 2}", 0) for i in range(40)]
-    return own + [(100, own[3][1], "de", "web0", 0), (101, None, "en", "web0", 0), (102, "½ ² 5", None, None, 0), (103, own[4][1] + " end", "de", "web1", 0)]
+    return own + [(100, own[3][1], "de", "web0", 0), (101, None, "en", "web0", 0), (102, "½ ² 5", None, None, 0), (104, "это русский текст о погоде", None, "web0", 0), (103, own[4][1] + " end", "de", "web1", 0)]
 
 
 def test_stages_keep_columns_and_budgets(spark, tmp_path, rows):
@@ -46,7 +46,7 @@ def test_stages_keep_columns_and_budgets(spark, tmp_path, rows):
         assert kept and {c: {str(r[c]) for r in kept} for c in CLASHING} == {c: {"7.0" if t == "double" else "7"} for c, t in CLASHING.items()}, name
         ids = {r.doc_id for r in kept}
         if name == "language":
-            assert ids == {r[0] for r in rows} - {101, 102}
+            assert ids == {r[0] for r in rows} - {101, 102, 104}
         elif name == "exact_copies":
             assert not {3, 100} <= ids
         elif name == "near_copies":
