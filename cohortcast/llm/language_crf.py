@@ -18,6 +18,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 from zlib import crc32
 
 import numpy as np
@@ -25,7 +26,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortcast.llm.worker_memory import remembered
+from cohortcast.llm.worker_memory import Remembering, remembered
 
 #: Letters of a word; a longer run of letters is cut into several words.
 LONGEST_WORD = 25
@@ -84,14 +85,22 @@ def word_features(word: str) -> list[int]:
     w = f"^{word.lower()}$"
     parts = [w, *(f"p{w[1:i]}" for i in (2, 3, 4)), *(f"s{w[-i:-1]}" for i in (2, 3, 4))]
     parts += [w[i : i + 3] for i in range(len(w) - 2)]
-    return [crc32(p.encode()) % (BUCKETS - 1) + 1 for p in parts[:FEATURES]]
+    return [_bucket(w), *map(_PART_BUCKETS.__getitem__, parts[1:FEATURES])]
+
+
+def _bucket(part: str) -> int:
+    return crc32(part.encode()) % (BUCKETS - 1) + 1
+
+
+#: Affixes and trigrams recur in most words.
+_PART_BUCKETS = Remembering(_bucket, 200_000)
 
 
 def feature_rows(words: list[str]) -> np.ndarray:
+    found = list(map(word_features, words))
+    counts = np.fromiter(map(len, found), np.int64, len(found))
     rows = np.zeros((len(words), FEATURES), np.int64)
-    for row, word in zip(rows, words):
-        found = word_features(word)
-        row[: len(found)] = found
+    rows[np.arange(FEATURES) < counts[:, None]] = np.fromiter(chain.from_iterable(found), np.int64, counts.sum())
     return rows
 
 

@@ -8,6 +8,7 @@ its largest.
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Hashable
 from typing import TypeVar
 
@@ -20,6 +21,7 @@ _HELD: dict[Hashable, object] = {}
 def remembered(key: Hashable, make: Callable[[], T]) -> T:
     if key not in _HELD:
         _HELD.clear()
+        gc.collect()  # encoders and their memories refer to each other
         pa.default_memory_pool().release_unused()
         _HELD[key] = make()
     return _HELD[key]
