@@ -41,7 +41,10 @@ FEATURES = 7 + LONGEST_WORD
 #: Share of a training step that each feature of a word takes.
 FEATURE_STEP = 1 / 16
 UNDETERMINED = "und"
-WORDS_KEPT = 600_000
+#: Most words of a large corpus are rare, and frequent ones are soon learned again.
+WORDS_KEPT = 200_000
+#: Words whose features are looked up together.
+WORDS_AT_ONCE = 10_000
 #: Length of the texts that one task labels together, apart from a single longer text.
 CHARACTERS_AT_ONCE = 2_000_000
 
@@ -197,9 +200,12 @@ class Labeller:
 
     def _learn(self, words: list[str]) -> None:
         self.row.update(zip(words, range(len(self.scores), len(self.scores) + len(words))))
-        features = feature_rows(words)
-        self.scores = np.concatenate([self.scores, self.model.weights[features].sum(1)])
-        self.known = np.concatenate([self.known, self.seen[features].sum(1, dtype=np.float32) / (features > 0).sum(1)])
+        scores, known = [self.scores], [self.known]
+        for at in range(0, len(words), WORDS_AT_ONCE):
+            features = feature_rows(words[at : at + WORDS_AT_ONCE])
+            scores.append(self.model.weights[features].sum(1))
+            known.append((self.seen[features].sum(1) / (features > 0).sum(1)).astype(np.float32))
+        self.scores, self.known = np.concatenate(scores), np.concatenate(known)
 
     def label(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Mean probability of each language over the words of each text, the number of words, and how familiar they are.
