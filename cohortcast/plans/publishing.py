@@ -74,15 +74,21 @@ def daily_counterfactual_increment(spark: SparkSession, data_dir: str, spec: Coh
     """Score scoring-period days that have features but no stored prediction, and add them.
 
     Uses the stored forest and encoding; stored predictions are never
-    changed. A rerun with nothing new publishes nothing.
+    changed. Page views are read from the first start date on that has members
+    but no prediction. A rerun with nothing new publishes nothing.
     """
     stored = stored_baseline(spark, data_dir)
     known = stored.first() if stored is not None else None
     if known is None:
         return counterfactual_predictions(spark, data_dir, spec)
     encoding = stored_encoding(spark, known["model_path"])
-    daily = CohortPipeline(read_inputs(spark, data_dir), spec, spec.score_start, None).daily()
-    fresh = daily.join(stored.select(F.col("sub_start_dt").alias("start_dt")), "start_dt", "left_anti")
+    inputs = read_inputs(spark, data_dir)
+    predicted = stored.select(F.col("sub_start_dt").alias("start_dt"))
+    started = CohortPipeline(inputs, spec, spec.score_start).cohort.select("start_dt").distinct()
+    first = started.join(predicted, "start_dt", "left_anti").agg(F.min("start_dt")).first()[0]
+    if first is None:
+        return stored.drop("model_path")
+    fresh = CohortPipeline(inputs, spec, first).daily().join(predicted, "start_dt", "left_anti")
     new_rows = _score(known["model_path"], encode_wide(fresh, encoding), encoding).checkpoint(eager=True)
     if not new_rows.isEmpty():
         publish(stored.unionByName(new_rows), dataset_table(spark, data_dir, PREDICTIONS))
