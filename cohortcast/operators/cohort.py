@@ -116,14 +116,28 @@ def daily_view_counts(page_views: DataFrame) -> DataFrame:
 
 
 def _window_join(cohort: DataFrame, views: DataFrame, spec: CohortSpec) -> DataFrame:
-    """Join cohort rows to views of the same user text arriving in the 28-day window."""
-    c = cohort.withColumn("_user_text", F.col("user_id").cast("string"))
-    v = views.withColumnRenamed("user_id", "_view_user")
+    """Join cohort rows to views of the same user text arriving in the 28-day window.
+
+    Users are matched by period, each as long as the window. A window touches
+    two periods at most and a view lies in one, so no match is lost or doubled,
+    and the views of a shared account spread over as many tasks as periods.
+    """
+    first, last = spec.window_first_day, spec.window_last_day
+
+    def period(day):
+        return F.floor(F.unix_date(day) / F.lit(last - first + 1))
+
+    c = cohort.withColumns({
+        "_user_text": F.col("user_id").cast("string"),
+        "_period": F.explode(F.sequence(
+            period(F.date_add("start_dt", first)), period(F.date_add("start_dt", last))
+        )),
+    })
+    v = views.withColumnRenamed("user_id", "_view_user").withColumn("_view_period", period(F.col("partition_dt")))
     arrival = F.datediff(v["partition_dt"], c["start_dt"])
-    cond = (c["_user_text"] == v["_view_user"]) & arrival.between(
-        spec.window_first_day, spec.window_last_day
-    )
-    return c.join(v, cond, "inner").drop("_user_text", "_view_user")
+    cond = (c["_user_text"] == v["_view_user"]) & (c["_period"] == v["_view_period"]) & arrival.between(first, last)
+    # A merge join holds the matches of its right side in memory: a user's few starts, not all their views.
+    return v.join(c, cond, "inner").drop("_user_text", "_view_user", "_period", "_view_period")
 
 
 def window_page_views(
