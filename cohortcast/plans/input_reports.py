@@ -202,11 +202,13 @@ def partitioned_page_views_load(spark: SparkSession, data_dir: str, spec: Cohort
 
     The input is validated against the declared schema first. Partitions
     present in the input replace their earlier copies; a rerun never doubles.
+    Rows are gathered by day before they are written, so a task sorts a few
+    days' rows at a time and a day has few files, however large the input.
     """
     cols = tuple(f.name for f in INPUT_SCHEMAS["page_views"].fields)
     pv = read_input(spark, data_dir, "page_views", cols)
     target = dataset_table(spark, data_dir, PAGE_VIEW_TABLE)
-    overwrite_partitions(pv, target, ("partition_dt",))
+    overwrite_partitions(pv.hint("rebalance", "partition_dt"), target, ("partition_dt",))
     landed = spark.read.schema(pv.schema).parquet(target)
     written = landed.join(pv.select("partition_dt").distinct(), "partition_dt", "left_semi")
     return written.groupBy("partition_dt").agg(
