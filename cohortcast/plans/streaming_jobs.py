@@ -1,7 +1,9 @@
-"""Streaming jobs over the inputs landed as day-partitioned folders."""
+"""Streaming jobs over the inputs landed in the order of their arrival days."""
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,35 +20,39 @@ from cohortcast.streaming.incremental import (
     file_stream,
 )
 
-STREAM_SOURCES = "stream_sources"
-
-
-def _landed(spark: SparkSession, path: str) -> bool:
-    fs, p = hadoop_fs(spark, f"{path}/_SUCCESS")
-    return fs.exists(p)
+STREAM_SOURCES = "stream_arrivals"
 
 
-def land_stream_sources(spark: SparkSession, data_dir: str) -> tuple[str, str]:
-    """Land page views and snapshots as folders partitioned by arrival day.
+def land_stream_source(spark: SparkSession, data_dir: str, name: str, columns: tuple[str, ...]) -> str:
+    """Land an input as files that each hold a range of arrival days; returns their folder.
 
-    The streams read these folders. The first run lands everything, later runs
+    The streams read these files. The first run lands everything, later runs
     append only rows that the input has gained since, repeats counted, so a
     stream sees every row once.
     """
-    root = dataset_table(spark, data_dir, STREAM_SOURCES)
-    views, snaps = f"{root}/page_views", f"{root}/snapshots"
-    for name, cols, path in (("page_views", VIEW_COLUMNS, views), ("snapshots", SNAPSHOT_COLUMNS, snaps)):
-        rows = read_input(spark, data_dir, name, cols)
-        if _landed(spark, path):
-            gained = _gained_rows(rows, spark.read.schema(rows.schema).parquet(path)).checkpoint(eager=True)
-            if not gained.isEmpty():
-                gained.write.mode("append").partitionBy("partition_dt").parquet(path)
-        else:
-            # A whole-folder write, so the committer leaves _SUCCESS at its root.
-            rows.write.mode("overwrite").option(
-                "partitionOverwriteMode", "static"
-            ).partitionBy("partition_dt").parquet(path)
-    return views, snaps
+    path = f"{dataset_table(spark, data_dir, STREAM_SOURCES)}/{name}"
+    rows = read_input(spark, data_dir, name, columns)
+    fs, done = hadoop_fs(spark, f"{path}/_SUCCESS")
+    if fs.exists(done):
+        rows = _gained_rows(rows, spark.read.schema(rows.schema).parquet(path)).checkpoint(eager=True)
+        if rows.isEmpty():
+            return path
+        mode = "append"
+    else:
+        mode = "overwrite"
+    started = int(time.time() * 1000)
+    rows.repartitionByRange("partition_dt", "user_id").write.mode(mode).parquet(path)
+    _age_by_name(spark, path, started)
+    return path
+
+
+def _age_by_name(spark: SparkSession, path: str, since: int) -> None:
+    """Give files written ``since`` then ages in the order of their names: a stream takes the oldest first."""
+    fs, folder = hadoop_fs(spark, path)
+    fresh = [s.getPath() for s in fs.listStatus(folder) if s.getModificationTime() >= since]
+    parts = sorted((p for p in fresh if p.getName().startswith("part-")), key=lambda p: p.getName())
+    for i, part in enumerate(parts):
+        fs.setTimes(part, since + i, -1)
 
 
 def _gained_rows(rows: DataFrame, landed: DataFrame) -> DataFrame:
@@ -63,12 +69,13 @@ def _gained_rows(rows: DataFrame, landed: DataFrame) -> DataFrame:
 
 
 def _activation_stream(spark: SparkSession, data_dir: str, spec: CohortSpec) -> ActivationStream:
-    views, snaps = land_stream_sources(spark, data_dir)
+    views = land_stream_source(spark, data_dir, "page_views", VIEW_COLUMNS)
+    snaps = land_stream_source(spark, data_dir, "snapshots", SNAPSHOT_COLUMNS)
     stream = ActivationStream(
         spark,
         read_input(spark, data_dir, "subscriptions"),
         read_input(spark, data_dir, "plans"),
-        dataset_table(spark, data_dir, "activation_stream"),
+        dataset_table(spark, data_dir, "activation_by_month"),
         spec,
     )
     stream.run(
@@ -90,9 +97,9 @@ def streaming_daily_cohort_features(spark: SparkSession, data_dir: str, spec: Co
 
 def streaming_daily_view_activity(spark: SparkSession, data_dir: str, spec: CohortSpec = DEFAULT_SPEC) -> DataFrame:
     """Daily traffic kept current from the page-view stream, late rows included."""
-    views, _ = land_stream_sources(spark, data_dir)
+    views = land_stream_source(spark, data_dir, "page_views", VIEW_COLUMNS)
     stream = ViewActivityStream(
-        spark, _subscriber_texts(spark, data_dir), dataset_table(spark, data_dir, "view_activity_stream")
+        spark, _subscriber_texts(spark, data_dir), dataset_table(spark, data_dir, "view_activity_by_day")
     )
     stream.run(file_stream(spark, views, "page_views", VIEW_COLUMNS))
     return stream.table()
