@@ -1,5 +1,6 @@
 """Tables that jobs land have few files, however many files and days the input has."""
 
+import datetime as dt
 from pathlib import Path
 
 import pytest
@@ -7,20 +8,27 @@ from pyspark.sql import functions as F
 
 from cohortcast.plans import cohort_jobs, input_reports, streaming_jobs
 from cohortcast.session import dataset_table
-from cohortcast.sources.tables import read_input
+from cohortcast.sources.tables import INPUT_SCHEMAS, read_input
 from cohortcast.streaming.incremental import SNAPSHOT_COLUMNS, VIEW_COLUMNS, ActivationStream, ViewActivityStream, file_stream
-from tests.conftest import data_root
 from tests.oracle import normalise
 
 
 @pytest.fixture
 def scattered(spark, tmp_path):
-    """The smallest inputs, with every day's page views in each of four files."""
-    source, target = f"{data_root()}/sf0.001", str(tmp_path)
-    for name in ("subscriptions", "plans", "snapshots"):
-        spark.read.parquet(f"{source}/{name}.parquet").write.parquet(f"{target}/{name}.parquet")
-    spark.read.parquet(f"{source}/page_views.parquet").repartition(4).write.parquet(f"{target}/page_views.parquet")
-    return target
+    """Made-up inputs over 80 days, with repeats and nulls, and every day's page views in each of four files."""
+    first = dt.date(2021, 3, 1)
+    day = lambda i: first + dt.timedelta(days=i)
+    users = range(40)
+    rows = {
+        "subscriptions": [(u, u if u else None, ("ck", "ada", "other")[u % 3], dt.datetime(2021, 3, 1, 18) + dt.timedelta(days=u), None) for u in users],
+        "plans": [(u, "iOS", ("monthly", "annual")[u % 2]) for u in users] + [(1, "iOS", "annual")],
+        "page_views": [(str(u) if u else None, day(i), day(i - u % 3) if i % 7 else None, None, "/", "web")
+                       for u in users for i in range(80) if (u + i) % 4 or u % 5 == 0 for _ in range(1 + i % 2)],
+        "snapshots": [(u, day(u + 28), u % 2, None, 1) for u in users for _ in range(1 + u % 2)],
+    }
+    for name, values in rows.items():
+        spark.createDataFrame(values, INPUT_SCHEMAS[name]).repartition(4).write.parquet(f"{tmp_path}/{name}.parquet")
+    return str(tmp_path)
 
 
 def test_partitioned_load_writes_a_day_once(spark, scattered):
@@ -48,6 +56,7 @@ def test_streams_in_several_batches(spark, scattered, tmp_path):
     members.run(arriving("page_views", VIEW_COLUMNS, 3), arriving("snapshots", SNAPSHOT_COLUMNS, 2))
     assert len(list(Path(members.state).glob("batch_id=*"))) == 3
     rows = lambda df: normalise(map(tuple, df.collect()))
+    assert not members.members().isEmpty()
     assert rows(members.members()) == rows(cohort_jobs.member_activation(spark, scattered))
     assert rows(members.daily()) == rows(cohort_jobs.build_daily_features(spark, scattered))
 
