@@ -56,16 +56,22 @@ def _age_by_name(spark: SparkSession, path: str, since: int) -> None:
 
 
 def _gained_rows(rows: DataFrame, landed: DataFrame) -> DataFrame:
-    """Rows of the input that are not landed yet; only arrival days whose row counts differ are compared."""
+    """Rows of the input that are not landed yet; only arrival days whose row counts differ are compared.
+
+    If none differs, as when nothing has arrived since, no row is read again.
+    """
     have = landed.groupBy(F.col("partition_dt").alias("_day")).agg(F.count(F.lit(1)).alias("_landed"))
     counts = rows.groupBy("partition_dt").agg(F.count(F.lit(1)).alias("_rows"))
-    days = counts.join(have, F.col("partition_dt").eqNullSafe(F.col("_day")), "left").where(
+    differ = counts.join(have, F.col("partition_dt").eqNullSafe(F.col("_day")), "left").where(
         ~F.col("_rows").eqNullSafe(F.col("_landed"))
-    ).select(F.col("partition_dt").alias("_changed"))
-    changed = F.col("partition_dt").eqNullSafe(F.col("_changed"))
-    return rows.join(days, changed, "left_semi").exceptAll(
-        landed.select(*rows.columns).join(days, changed, "left_semi")
     )
+    days = [r["partition_dt"] for r in differ.select("partition_dt").collect()]
+    if not days:
+        return rows.limit(0)
+    changed = F.col("partition_dt").isin([d for d in days if d is not None])
+    if None in days:
+        changed = changed | F.col("partition_dt").isNull()
+    return rows.where(changed).exceptAll(landed.select(*rows.columns).where(changed))
 
 
 def _activation_stream(spark: SparkSession, data_dir: str, spec: CohortSpec) -> ActivationStream:

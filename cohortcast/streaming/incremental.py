@@ -4,9 +4,9 @@ Page views and snapshots arrive as file streams; subscriptions and plans are
 read as tables. Each micro-batch is handled with ``foreachBatch`` in three
 idempotent steps:
 
-1. the batch's rows are written to a state table, replacing the partition
-   named by the batch id. A replayed batch after a restart overwrites exactly
-   what it wrote before, so nothing is lost or counted twice;
+1. the batch's rows are written as they are to a state table, replacing the
+   partition named by the batch id. A replayed batch after a restart overwrites
+   exactly what it wrote before, so nothing is lost or counted twice;
 2. only the start dates (or view days) that the batch's rows can reach are
    recomputed, from the state within their reach, with the same operators as
    the batch jobs: a page view arriving on day ``d`` can only change members
@@ -14,10 +14,10 @@ idempotent steps:
    who started on ``d - 28``;
 3. the recomputed dates replace their rows of the result tables.
 
-A batch is bounded by bytes, and state files hold ranges of days, so a stream
-that arrives roughly in day order reads each state row a few times at most,
-however long it is. No row is ever dropped for being late: a late row simply
-makes its start dates be recomputed again. Progress lives in the stream
+A batch is bounded by bytes, and state files hold ranges of days as the files
+that arrive do, so a stream in rough day order reads each state row a few times
+at most, however long it is. No row is ever dropped for being late: a late row
+simply makes its start dates be recomputed again. Progress lives in the stream
 checkpoint, and after the streams are consumed the result tables equal the
 batch jobs' results.
 """
@@ -102,8 +102,9 @@ class ActivationStream:
         ).parquet(self.state)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        rows = batch.repartitionByRange("kind", "partition_dt", "user_id")
-        overwrite_partitions(rows.withColumn("batch_id", F.lit(batch_id).cast("long")), self.state, ("batch_id", "kind"))
+        for kind in ("view", "snapshot"):
+            rows = batch.where(F.col("kind") == kind).drop("kind")
+            rows.write.mode("overwrite").parquet(f"{self.state}/batch_id={batch_id}/kind={kind}")
         written = self._state().where(F.col("batch_id") == batch_id)
         v_lo, v_hi = _day_bounds(written.where(F.col("kind") == "view"), "partition_dt")
         s_lo, s_hi = _day_bounds(written.where(F.col("kind") == "snapshot"), "partition_dt")

@@ -57,6 +57,13 @@ def test_gained_rows_count_repeats(spark):
     assert streaming_jobs._gained_rows(rows, spark.createDataFrame([], schema)).count() == 3
 
 
+def test_nothing_gained_reads_no_row_again(spark, capsys):
+    rows = spark.read.parquet(f"{data_root()}/sf0.001/page_views.parquet").select("user_id", "partition_dt")
+    streaming_jobs._gained_rows(rows, rows).explain()
+    plan = capsys.readouterr().out
+    assert "LocalTableScan" in plan and "Scan parquet" not in plan and "Join" not in plan
+
+
 def test_increment_adds_only_missing_dates(spark, monkeypatch):
     fitted = modelling.Study.forest_path
     monkeypatch.setattr(modelling.Study, "forest_path", lambda study: fitted(study, ForestParams(), trees=5))
