@@ -175,10 +175,9 @@ class ViewActivityStream:
         self.checkpoint = f"{workdir}/_checkpoint"
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        counts = batch.where(F.col("view_dt").isNotNull()).groupBy("view_dt", "user_id").agg(
-            F.count(F.lit(1)).alias("n")
-        ).repartitionByRange("view_dt", "user_id")
-        overwrite_partitions(counts.withColumn("batch_id", F.lit(batch_id).cast("long")), self.state, ("batch_id",))
+        # Kept as they arrive: counting first would send every row through one more shuffle.
+        views = batch.where(F.col("view_dt").isNotNull()).select("view_dt", "user_id", F.lit(1).cast("long").alias("n"))
+        views.write.mode("overwrite").parquet(f"{self.state}/batch_id={batch_id}")
         state = self.spark.read.schema("view_dt date, user_id string, n long, batch_id long").parquet(self.state)
         lo, hi = _day_bounds(state.where(F.col("batch_id") == batch_id), "view_dt")
         if lo is None:

@@ -63,3 +63,5 @@ def test_streams_in_several_batches(spark, scattered, tmp_path):
     traffic = ViewActivityStream(spark, input_reports._subscriber_texts(spark, scattered), f"{tmp_path}/traffic")
     traffic.run(arriving("page_views", VIEW_COLUMNS, 3))
     assert rows(traffic.table()) == rows(input_reports.daily_view_activity(spark, scattered))
+    dated = read_input(spark, scattered, "page_views").where("view_dt is not null")
+    assert spark.read.parquet(traffic.state).count() == dated.count()  # kept as they arrived, not counted first
