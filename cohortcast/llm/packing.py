@@ -26,12 +26,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cohortcast.llm.piece_encoding import PieceEncoder, pack_ids
+from cohortcast.llm.piece_encoding import PLAIN_TEXT, PieceEncoder, pack_ids
 from cohortcast.llm.worker_memory import Remembering, remembered
 
 #: Remainders that one group of windows is packed from; bounds a task's memory.
 GROUP = 500_000
 PIECES_KEPT = 600_000
+PIECES_COUNTED = 1_000_000
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
@@ -99,27 +100,42 @@ class TextEncoder:
             return self.pieces.encode_whole(text) + self.end
         return b"".join(map(self.known.__getitem__, text.split())) + self.end
 
+
+class TextCounter:
+    """Numbers of tokens of texts. Pieces are remembered with their counts alone, which takes half the memory of their ids."""
+
+    def __init__(self, definition: str, most: int = PIECES_COUNTED):
+        self.pieces = PieceEncoder(definition)
+        self.known = Remembering(self._count, most)
+
     def count(self, text: str | None) -> int:
         """Tokens of a text without the end id."""
         text = text or ""
         if self.pieces.stands_alone(text):
             return len(self.pieces.encode_whole(text)) // 4
-        return sum(map(len, map(self.known.__getitem__, text.split()))) // 4
+        if self.pieces.lower and PLAIN_TEXT.fullmatch(text):
+            text = text.lower()  # fewer different pieces
+        return sum(map(self.known.__getitem__, text.split()))
 
+    def _count(self, piece: str) -> int:
+        words = self.pieces.plain_words(piece)
+        if words is None:
+            return len(self.pieces.encode_whole(piece)) // 4
+        if len(words) == 1:
+            return self.pieces.word_length(words[0])
+        return sum(map(self.known.__getitem__, words))
 
-def token_counter(spark: SparkSession, tokenizer_path: str, end_id: int = 1):
-    """A function of a text column that gives its number of tokens, without the end id; see pack_documents for the tokenizer.
 
-    What a worker learns here it still knows when it packs with the same tokenizer.
-    """
+def token_counter(spark: SparkSession, tokenizer_path: str):
+    """A function of a text column that gives its number of tokens, without an end id; see pack_documents for the tokenizer."""
     with open(tokenizer_path, encoding="utf-8") as f:
         shared = spark.sparkContext.broadcast(f.read())
 
     @F.pandas_udf("long")
     def n_tokens(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = remembered((shared.value, end_id), lambda: TextEncoder(shared.value, end_id))
+        counter = remembered((shared.value, "counts"), lambda: TextCounter(shared.value))
         for texts in batches:
-            yield pd.Series([encoder.count(t) for t in texts], dtype="int64")
+            yield pd.Series([counter.count(t) for t in texts], dtype="int64")
 
     return n_tokens
 

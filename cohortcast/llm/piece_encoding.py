@@ -24,6 +24,8 @@ from cohortcast.llm.worker_memory import Remembering
 BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Composed characters whose class and lower case every Unicode version agrees on.
 PLAIN = re.compile(r" ?[!-~¡-Ɂ]+")
+#: Texts of such characters, whose lower case is that of their pieces.
+PLAIN_TEXT = re.compile(r"[ \t\r\n!-~¡-Ɂ]*")
 #: White space to Python but not to the library's patterns.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
 WORDS_KEPT = 400_000
@@ -58,6 +60,18 @@ class PieceEncoder:
             return self.words[piece]
         return b"".join(map(self.words.__getitem__, self.split(piece)))
 
+    def plain_words(self, piece: str) -> list[str] | None:
+        """The words of a piece in the case that the model sees, or ``None`` if only the library can tell."""
+        if self.split is None or not PLAIN.fullmatch(piece):
+            return None
+        if self.lower:
+            piece = piece.lower()
+        return [piece] if piece.isalpha() else self.split(piece)
+
+    def word_length(self, word: str) -> int:
+        """Number of tokens of one of ``plain_words``."""
+        return len(self.tokenize(self._seen(word)))
+
     def stands_alone(self, text: str) -> bool:
         """Whether a text must go to the library whole: special tokens and separators reach across pieces."""
         return any(c in text for c in SEPARATORS) or any(s in text for s in self.special)
@@ -67,8 +81,10 @@ class PieceEncoder:
         return pack_ids(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
     def _word(self, word: str) -> bytes:
-        seen = word.encode().decode("latin-1").translate(self.alphabet)
-        return pack_ids([t.id for t in self.tokenize(seen)])
+        return pack_ids([t.id for t in self.tokenize(self._seen(word))])
+
+    def _seen(self, word: str) -> str:
+        return word if word.isascii() and " " not in word else word.encode().decode("latin-1").translate(self.alphabet)
 
 
 def pack_ids(ids: list[int]) -> bytes:

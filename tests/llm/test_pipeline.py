@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from cohortcast.llm import language_crf, packing, surrogates, warc_revisits
+from cohortcast.llm import language_crf, packing, queries, surrogates, warc_revisits
 
 # Texts made up for the tests, odd ones among them.
 WORDS = {
@@ -90,3 +90,14 @@ def test_token_counts_and_cuts_follow_the_library(spark):
     assert [r.n for r in found] == [len(library.encode(t or "", add_special_tokens=False).ids) for t in texts]
     cut = docs.where("doc_id = 2").select(packing.text_cutter(spark, path)("text", F.lit(2)).alias("t")).first().t
     assert cut == "Some words"
+
+
+def test_counter_remembers_counts_alone():
+    with open(queries.tokenizer("word_bpe_49k.json"), encoding="utf-8") as f:
+        counter = packing.TextCounter(f.read())
+    library = counter.pieces.tokenizer
+    # Made-up texts: letters whose lower case depends on their place or is longer, separators, special tokens.
+    texts = ["", "it's DON'T ''s 123 a\xa0b", "İstanbul ΣΑΣ Σ. x", "ȺȾɁ Ɓx", "<|endoftext|> a", "naïve “Quoted” É e\u0301", "a\x1cb", "5 , a,b"]
+    assert [counter.count(t) for t in texts] == [len(library.encode(t, add_special_tokens=False).ids) for t in texts]
+    assert counter.count(None) == 0
+    assert not counter.pieces.words and {type(n) for n in counter.known.values()} == {int}
