@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 
 from cohortcast.llm.components import connected_components
 from cohortcast.llm.keyed import dealt_blocks, flat_list, map_groups, spanning_forest
-from cohortcast.llm.worker_memory import Remembering, remembered
+from cohortcast.llm.worker_memory import forgetful
 from cohortcast.session import checkpoint_root
 
 SAMPLES = 128
@@ -44,7 +44,10 @@ NODE_ROWS = 1_000
 #: N-grams of a cluster that one task holds for each of two blocks.
 BLOCK_GRAMS = 4_000_000
 DEPTH = 3
-WORDS_KEPT = 400_000
+#: Documents whose n-grams are held together.
+TEXTS_AT_ONCE = 256
+#: Cells of the table of sets and n-grams that intersections are counted from at once.
+CELLS = 5_000_000
 
 
 @dataclass(frozen=True)
@@ -79,8 +82,7 @@ class Join:
 def text_grams(text: str | None, n: int) -> np.ndarray:
     """Hashes of every run of ``n`` lower-case words; all words together if there are fewer."""
     words = (text or "").lower().split()
-    known = remembered("word hashes", lambda: Remembering(xxhash.xxh3_64_intdigest, WORDS_KEPT))
-    hashes = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
     if 0 < len(words) < n:
         hashes, n = np.concatenate([hashes, np.zeros(n - len(words), np.uint64)]), n
     count = max(0, len(hashes) - n + 1)
@@ -131,8 +133,8 @@ def _sketches(sets: DataFrame, join: Join) -> DataFrame:
         for batch in batches:
             ids = batch.column("id").to_numpy()
             texts = batch.column("text")
-            for lo in range(0, len(ids), 256):
-                grams = [text_grams(t.as_py(), join.words) for t in texts[lo : lo + 256]]
+            for lo in range(0, len(ids), TEXTS_AT_ONCE):
+                grams = [text_grams(t.as_py(), join.words) for t in texts[lo : lo + TEXTS_AT_ONCE]]
                 sizes = np.array([len(g) for g in grams])
                 full = np.flatnonzero(sizes)
                 if not len(full):
@@ -142,13 +144,13 @@ def _sketches(sets: DataFrame, join: Join) -> DataFrame:
                 row, node = paths(np.tile(roots, len(full)), np.repeat(tokens, len(roots), axis=0), join.branches)
                 offsets = np.searchsorted(row, np.arange(0, (len(full) + 1) * len(roots), len(roots)))
                 yield pa.RecordBatch.from_pydict({
-                    "id": ids[lo : lo + 256][full],
+                    "id": ids[lo : lo + TEXTS_AT_ONCE][full],
                     "n_grams": sizes[full],
                     "sketch": pa.array([t.tobytes() for t in tokens.astype(np.uint8)], pa.binary()),
                     "nodes": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(node.view(np.int64))),
                 })
 
-    return sets.mapInArrow(sketch, "id long, n_grams long, sketch binary, nodes array<long>")
+    return sets.mapInArrow(forgetful(sketch), "id long, n_grams long, sketch binary, nodes array<long>")
 
 
 def _children(rows: DataFrame, join: Join) -> DataFrame:
@@ -163,7 +165,7 @@ def _children(rows: DataFrame, join: Join) -> DataFrame:
                 yield pa.RecordBatch.from_pydict({
                     "node": child.view(np.int64), "id": taken.column("id"), "sketch": taken.column("sketch")})
 
-    return rows.select("node", "id", "sketch").mapInArrow(split, "node long, id long, sketch binary")
+    return rows.select("node", "id", "sketch").mapInArrow(forgetful(split), "node long, id long, sketch binary")
 
 
 def _tokens(sketches) -> np.ndarray:
@@ -221,11 +223,14 @@ def _exact_links(members: DataFrame, join: Join) -> DataFrame:
         block, low = table.column("block").to_numpy(), table.column("low").to_numpy()
         common = shared_counts(*flat_list(table.column("grams")))
         sizes = np.diag(common)
-        near = common >= join.threshold * (sizes[:, None] + sizes[None, :] - common) - 1e-9
+        near = np.empty(common.shape, bool)
+        for i, shared in enumerate(common):
+            near[i] = shared >= join.threshold * (sizes[i] + sizes - shared) - 1e-9
+        del common
         np.fill_diagonal(near, False)
         if (block != low).any():  # pairs within a block belong to the task that has that block alone
             near &= block[:, None] != block[None, :]
-        links = near @ copies
+        links = np.array([copies[row].sum() for row in near])
         linked = np.flatnonzero(links)
         forest = spanning_forest(ids, near)
         return {
@@ -242,18 +247,18 @@ def _exact_links(members: DataFrame, join: Join) -> DataFrame:
 def shared_counts(grams: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Sizes of all intersections of the sets ``grams[offsets[i]:offsets[i + 1]]``."""
     n = len(offsets) - 1
-    owner = np.repeat(np.arange(n), np.diff(offsets))
     order = np.argsort(grams, kind="stable")
-    grams, owner = grams[order], owner[order]
-    new = np.concatenate([[True], grams[1:] != grams[:-1]])
-    column = new.cumsum() - 1
-    holders = np.bincount(column)
+    grams = grams[order]
+    again = np.concatenate([[False], grams[1:] == grams[:-1]])
+    del grams
+    several = again.copy()
+    several[:-1] |= again[1:]
+    owner_s = np.searchsorted(offsets, order[several], side="right") - 1
+    column_s = np.cumsum(~again[several]) - 1
+    del order, again, several
     common = np.zeros((n, n))
-    several = holders[column] > 1
-    owner_s, column_s = owner[several], column[several]
     if len(column_s):
-        column_s = np.unique(column_s, return_inverse=True)[1]
-        width = max(1, 20_000_000 // n)
+        width = max(1, CELLS // n)
         cuts = np.searchsorted(column_s, np.arange(0, column_s[-1] + 1 + width, width))
         for i, (lo, hi) in enumerate(zip(cuts, cuts[1:])):
             held = np.zeros((n, min(width, int(column_s[-1]) + 1 - i * width)), np.float32)
@@ -273,7 +278,7 @@ def _without_id(docs: DataFrame, join: Join) -> DataFrame:
             yield pa.RecordBatch.from_pydict({
                 "doc_id": none, "class_id": none, "n_links": pa.array([0] * len(sizes), pa.int64()), "n_grams": pa.array(sizes, pa.int64())})
 
-    return docs.select("text").mapInArrow(count, "doc_id long, class_id long, n_links long, n_grams long")
+    return docs.select("text").mapInArrow(forgetful(count), "doc_id long, class_id long, n_links long, n_grams long")
 
 
 def similar_documents(docs: DataFrame, join: Join = Join()) -> DataFrame:
@@ -305,13 +310,15 @@ def similar_documents(docs: DataFrame, join: Join = Join()) -> DataFrame:
 
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [np.unique(text_grams(t.as_py(), join.words)).view(np.int64) for t in batch.column("text")]
-            kept = {n: batch.column(n) for n in ("id", "cluster", "copies")}
-            yield pa.RecordBatch.from_pydict(kept | {"grams": pa.array(sets, pa.list_(pa.int64()))})
+            for lo in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                part = batch.slice(lo, TEXTS_AT_ONCE)
+                sets = [np.unique(text_grams(t.as_py(), join.words)).view(np.int64) for t in part.column("text")]
+                kept = {n: part.column(n) for n in ("id", "cluster", "copies")}
+                yield pa.RecordBatch.from_pydict(kept | {"grams": pa.array(sets, pa.list_(pa.int64()))})
 
     in_clusters = clusters.join(firsts.select("id", "copies"), "id")
     texts = docs.select(F.col("doc_id").alias("id"), "text").join(in_clusters, "id").select("id", "cluster", "copies", "text")
-    members = texts.mapInArrow(grams, "id long, cluster long, copies long, grams array<long>")
+    members = texts.mapInArrow(forgetful(grams), "id long, cluster long, copies long, grams array<long>")
     links = _exact_links(members, join).checkpoint()
     classes = connected_components(links.where("other >= 0").select(F.col("id").alias("a"), F.col("other").alias("b")))
     counts = links.where("other < 0").groupBy("id").agg(F.sum("links").alias("links"))

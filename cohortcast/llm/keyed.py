@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortcast.llm.worker_memory import forgetful
+
 
 def runs(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
     """Tables of consecutive rows with the same key; a run may span several batches."""
@@ -53,7 +55,7 @@ def map_groups(df: DataFrame, key: str, fn: Callable[[pa.Table], dict | None], s
         if parts:
             yield _batch(parts, names)
 
-    return df.repartition(key).sortWithinPartitions(key).mapInArrow(apply, schema)
+    return df.repartition(key).sortWithinPartitions(key).mapInArrow(forgetful(apply), schema)
 
 
 def _batch(parts: list[dict], names: list[str]) -> pa.RecordBatch:

@@ -26,7 +26,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortcast.llm.worker_memory import Remembering, remembered
+from cohortcast.llm.worker_memory import Remembering, releasing, remembered
 
 #: Letters of a word; a longer run of letters is cut into several words.
 LONGEST_WORD = 25
@@ -255,6 +255,7 @@ def label_languages(docs: DataFrame, model: Model, text: str = "text") -> DataFr
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("lang_pred string, score double, familiar double")
+    @releasing
     def label(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         labeller = remembered(("labeller", shared.value.key), lambda: Labeller(shared.value))
         for texts in batches:

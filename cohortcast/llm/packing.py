@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cohortcast.llm.piece_encoding import PLAIN_TEXT, PieceEncoder, pack_ids
-from cohortcast.llm.worker_memory import Remembering, remembered
+from cohortcast.llm.worker_memory import Remembering, forget, releasing, remembered
 
 #: Remainders that one group of windows is packed from; bounds a task's memory.
 GROUP = 500_000
@@ -132,6 +132,7 @@ def token_counter(spark: SparkSession, tokenizer_path: str):
         shared = spark.sparkContext.broadcast(f.read())
 
     @F.pandas_udf("long")
+    @releasing
     def n_tokens(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         counter = remembered((shared.value, "counts"), lambda: TextCounter(shared.value))
         for texts in batches:
@@ -150,6 +151,7 @@ def text_cutter(spark: SparkSession, tokenizer_path: str):
         given = texts.notna()
         if not given.any():
             return pd.Series([None] * len(texts), dtype=object)
+        forget()  # the tokenizer of a former count, and what it has learned
         tokenizer = Tokenizer.from_str(shared.value)
         ends = lambda text, n: tokenizer.encode(text, add_special_tokens=False).offsets[int(n) - 1][1]
         return pd.Series([t[: ends(t, n)] if known else None for t, n, known in zip(texts, tokens, given)], dtype=object)
@@ -190,7 +192,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, size: int = 2048, end_i
         if held:
             yield _placed(held, size, first)[0]
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(pack, PIECES)
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(releasing(pack), PIECES)
 
 
 def _cut(encoder: TextEncoder, batch: pa.RecordBatch, size: int) -> dict:

@@ -1,12 +1,13 @@
 """Operators that compare documents or vectors, against brute force on small made-up tables."""
 
 import random
+import tracemalloc
 
 import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from cohortcast.llm import block_naming, chosen_path_join, mixture, projection_forest, warc_revisits
+from cohortcast.llm import block_naming, chosen_path_join, keyed, mixture, projection_forest, warc_revisits, worker_memory
 from cohortcast.llm.components import connected_components
 
 
@@ -173,3 +174,28 @@ def test_revisits_find_the_latest_earlier_response(spark):
         "v0": ("missing", None), "v1": ("confirmed", "r1"), "v2": ("changed", "r2"), "v3": ("unconfirmed", "r2"), "v4": ("missing", None)}
     assert found["v1"].headers == {"etag": 'W/"1"', "date": "d", "content-type": "text/html"}
     assert found["v3"].headers == {"etag": '"2"', "date": "d", "content-length": "9"}
+
+
+def test_comparing_groups_starts_without_earlier_memories(spark):
+    def remember(batches):
+        worker_memory.remembered("words", lambda: {"a": 1})
+        yield from batches
+
+    def held(table):
+        return {"held": np.array([len(worker_memory._HELD)])}
+
+    rows = spark.range(40).repartition(4)
+    rows.mapInArrow(remember, "id long").collect()
+    assert [r.held for r in keyed.map_groups(rows, "id", held, "held long").collect()] == [0] * 40
+
+
+def test_intersections_are_counted_in_little_memory():
+    rng = np.random.default_rng(2)
+    sets = [np.unique(rng.integers(0, 100_000, 3000)) for _ in range(300)]
+    grams, offsets = np.concatenate(sets), np.cumsum([0, *map(len, sets)])
+    tracemalloc.start()
+    common = chosen_path_join.shared_counts(grams, offsets)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert all(common[i, j] == len(np.intersect1d(sets[i], sets[j])) for i in (0, 7, 299) for j in range(300))
+    assert peak < 10 * grams.nbytes
